@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_POS_INF = F.lit(float("inf"))
-_NEG_INF = F.lit(float("-inf"))
+_INF = float("inf")
 
 
 def _as_column(c: Column | str) -> Column:
@@ -31,7 +30,7 @@ def safe_divide(numerator: Column | str, denominator: Column | str) -> Column:
     quotient = num / den
     return (
         F.when(num.isNull() | den.isNull() | F.isnan(num) | F.isnan(den), F.lit(None).cast("double"))
-        .when(den == 0, F.when(num > 0, _POS_INF).when(num < 0, _NEG_INF))
+        .when(den == 0, F.when(num > 0, F.lit(_INF)).when(num < 0, F.lit(-_INF)))
         .when(F.isnan(quotient), F.lit(None).cast("double"))
         .otherwise(quotient)
     )

@@ -219,7 +219,10 @@ def comments_for_video(spark: SparkSession, tables_dir: str, video_id: str | Non
     if video_id is None:
         first = _first_video(_videos(spark, tables_dir))
         video_id = None if first is None else first["video"]
-    return comments.comments_for_video(_comments(spark, tables_dir), video_id)
+    # Copies of a comment share its video id, so the id filter may run before
+    # de-duplication, where it reaches the Parquet scan.
+    raw = read_table(spark, tables_dir, "video_comments").where(F.col("vid_id") == video_id)
+    return comments.comments_for_video(clean_comments(raw), video_id)
 
 
 # Data quality
