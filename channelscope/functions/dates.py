@@ -37,14 +37,31 @@ def parse_publish_date(c: Column | str) -> Column:
     return F.try_to_date(_as_column(c), PUBLISH_DATE_FORMAT)
 
 
+# Shape of the text each daily format can match. Trying a format only on text
+# of its shape avoids a failed parse, which is far costlier than a regex test.
+_FORMAT_SHAPES = {
+    "yyyy-M-d": r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$",
+    "MMM d, yyyy": r"^[A-Za-z]{3,4} [0-9]{1,2}, [0-9]{4}$",
+    "d MMM yyyy": r"^[0-9]{1,2} [A-Za-z]{3,4} [0-9]{4}$",
+    "d MMMM yyyy": r"^[0-9]{1,2} [A-Za-z]{3,} [0-9]{4}$",
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+}
+
+
 def parse_daily_date(c: Column | str, formats: tuple[str, ...] = DAILY_DATE_FORMATS) -> Column:
     """Parse a daily-export date written in any of ``formats``.
 
-    The whole text must match and name a real calendar day ("2022-02-30"
-    does not); otherwise the result is NULL.
+    The first format that parses wins. The whole text must match and name a
+    real calendar day ("2022-02-30" does not); otherwise the result is NULL.
     """
-    text = F.regexp_replace(_as_column(c), _SEPT, "Sep")
-    return F.coalesce(*[F.try_to_date(text, f) for f in formats])
+    raw = _as_column(c)
+    text = F.when(raw.contains("Sept"), F.regexp_replace(raw, _SEPT, "Sep")).otherwise(raw)
+    attempts = []
+    for f in formats:
+        shape = _FORMAT_SHAPES.get(f)
+        parsed = F.try_to_date(text, f)
+        attempts.append(parsed if shape is None else F.when(text.rlike(shape), parsed))
+    return F.coalesce(*attempts)
 
 
 def duration_seconds(c: Column | str) -> Column:

@@ -26,7 +26,9 @@ def tag_videos(video_totals: DataFrame) -> DataFrame:
     The reason is NULL for rows that are kept. ``conflicting_id`` is decided
     among the rows that passed the summary and date checks.
     """
-    rows = bind_columns(video_totals, "video_totals").distinct()
+    # Partitioning by id once serves both the distinct and the per-id window,
+    # so cleaning costs one shuffle; ids are near-unique, so no task is hot.
+    rows = bind_columns(video_totals, "video_totals").repartition("video").distinct()
     published = parse_publish_date("video_publish_time")
     first_reason = F.when(F.col("video") == SUMMARY_VIDEO_ID, F.lit("summary")).when(
         published.isNull(), F.lit("bad_publish_time")
