@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import namedtuple
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,13 @@ from channelscope.functions import (
     thumbnail_url,
 )
 from channelscope.operators.ordering import global_position
-from channelscope.operators.percentiles import approx_percentiles, value_counts
+from channelscope.operators.percentiles import (
+    MAX_VALUES_PER_GROUP,
+    approx_percentiles,
+    ranked_percentiles,
+    value_counts,
+    widest_group,
+)
 from channelscope.operators.windows import publish_anchor, with_window_flags
 from channelscope.schema import HEADLINE_METRICS, VIDEO_NUMERIC_COLUMNS
 
@@ -85,10 +92,17 @@ def window_medians(
     long = metrics_long(with_window_flags(videos, months), metrics, keep=flags)
     if exact:
         weights = {f"_w{m}": F.col(flag) & F.col("value").isNotNull() for m, flag in zip(months, flags)}
-        counts = value_counts(long, ["metric"], "value", weights)
-        medians = counts.groupBy("metric").agg(
-            *[F.percentile("value", F.lit(0.5), F.col(f"_w{m}")).alias(f"median_{m}_months") for m in months]
-        )
+        counts = value_counts(long, ["metric"], "value", weights).persist(StorageLevel.MEMORY_AND_DISK)
+        widest = max(widest_group(counts, ["metric"], "value", f"_w{m}") for m in months)
+        if widest <= MAX_VALUES_PER_GROUP:
+            medians = counts.groupBy("metric").agg(
+                *[F.percentile("value", F.lit(0.5), F.col(f"_w{m}")).alias(f"median_{m}_months") for m in months]
+            )
+        else:
+            medians = None
+            for m in months:
+                med = ranked_percentiles(counts, ["metric"], "value", {f"median_{m}_months": 0.5}, weight=f"_w{m}")
+                medians = med if medians is None else medians.join(med, "metric", "full")
     else:
         medians = None
         for m, flag in zip(months, flags):

@@ -111,3 +111,26 @@ def test_kpi_estimates_within_bounds(spark, tables, cleaned):
                 continue
             lo, hi = _bounds(vals, 0.5, 0.01)
             assert lo - 1e-9 <= row[col] <= hi + 1e-9
+
+
+def test_ranked_percentiles_equal_in_task_percentiles(spark, cleaned):
+    from channelscope.operators.percentiles import exact_percentiles
+
+    videos, daily, _, _ = cleaned
+    aged = video_page.daily_with_age(daily, videos).where("in_first_month")
+    outs = {"p0": 0.0, "p20": 0.2, "p50": 0.5, "p80": 0.8, "p100": 1.0}
+    in_task = exact_percentiles(aged, ["days_published"], "views", outs, mean="m", max_values=None)
+    ranged = exact_percentiles(aged, ["days_published"], "views", outs, mean="m", max_values=0)
+    assert sorted(in_task.collect()) == sorted(ranged.collect())
+    ratios = aggregate_page.metrics_long(videos).where("metric = 'engagement_ratio'")
+    a = exact_percentiles(ratios, ["metric"], "value", {"m": 0.5}, max_values=None).collect()
+    b = exact_percentiles(ratios, ["metric"], "value", {"m": 0.5}, max_values=0).collect()
+    assert a == b
+
+
+def test_window_medians_same_with_either_strategy(cleaned, monkeypatch):
+    videos, _, _, _ = cleaned
+    in_task = sorted(aggregate_page.trailing_metric_medians(videos).collect())
+    monkeypatch.setattr(aggregate_page, "MAX_VALUES_PER_GROUP", -1)
+    ranged = sorted(aggregate_page.trailing_metric_medians(videos).collect())
+    assert in_task == ranged
