@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +22,13 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     """Add a 1-based position in ``order``; ``order`` must be a total order.
 
     The per-partition counts hold one row per partition, so broadcasting them
-    is bounded by the partition count, not by the data.
+    is bounded by the partition count, not by the data. The sorted rows are
+    persisted so that the counts and the rows come from one sort with one set
+    of range bounds; a lost block is recomputed through that same sort, and
+    with a total order it gets the same ids again.
     """
-    sorted_rows = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_rows = sorted_rows.withColumn("_part", F.shiftright("_mid", _PARTITION_SHIFT))
+    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    sorted_rows = tagged.withColumn("_part", F.shiftright("_mid", _PARTITION_SHIFT)).persist(StorageLevel.MEMORY_AND_DISK)
     counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part",

@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from channelscope.session import materialize
+
 # Ship the per-partition running count with its code, so executors need not
 # have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -93,9 +95,9 @@ def _running_counts(keys: list[str], value: str, weight: str):
 def ranked_percentiles(counts: DataFrame, keys: Sequence[str], value: str, outputs: dict[str, float], weight: str = _COUNT) -> DataFrame:
     """Exact percentiles from (keys, value, weight) counts without gathering any group.
 
-    The running counts are checkpointed to the session's checkpoint folder,
-    so partition ids and ranks stay fixed however often later stages read
-    them.
+    The running counts are materialised once (see
+    :func:`channelscope.session.materialize`), so partition ids and ranks
+    stay fixed however often later stages read them.
     """
     keys = list(keys)
     present = counts.where(F.col(value).isNotNull() & (F.col(weight) > 0)).select(*keys, value, weight)
@@ -105,7 +107,7 @@ def ranked_percentiles(counts: DataFrame, keys: Sequence[str], value: str, outpu
         [f for f in present.schema.fields]
         + [StructField("_part", IntegerType(), False), StructField("_local", LongType(), False)]
     )
-    local = ranged.mapInPandas(_running_counts(keys, value, weight), schema).checkpoint()
+    local = materialize(ranged.mapInPandas(_running_counts(keys, value, weight), schema), "percentile_ranks")
 
     part_totals = local.groupBy("_part", *keys).agg(F.max("_local").alias("_pt"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelscope.functions import fixed_country_bucket, safe_divide
@@ -36,7 +36,9 @@ def channel_country_views(audience: DataFrame, countries: DataFrame) -> DataFram
     named = with_country_name(audience, countries)
     country = F.coalesce(F.col("country_name"), F.lit(OTHER))
     segments = named.groupBy(country.alias("country"), "is_subscribed").agg(F.sum("views").alias("views"))
-    total = audience.agg(F.sum("views")).scalar()
+    # At most one row per known country (plus Other) and status: a window
+    # over all segments is bounded and reuses the aggregation for the total.
+    total = F.sum("views").over(Window.partitionBy())
     share = F.when(total == 0, F.lit(None).cast("double")).otherwise(F.col("views") / total)
     return segments.select("country", "is_subscribed", "views", share.alias("share"))
 

@@ -112,21 +112,20 @@ def late_daily_rows(parsed_daily: DataFrame, export_files: DataFrame, lateness_d
     """Per daily export file: its parsed rows, how many are late, and its oldest day.
 
     A row is late when its day is more than ``lateness_days`` before the UTC
-    date the file was extracted. Files without rows report zeros.
+    date the file was extracted. Files without rows report zeros. The file
+    list has one row per export file, so joining it to the rows costs no
+    shuffle of the rows when Spark broadcasts it.
     """
     files = export_files.where(F.col("file_kind") == "daily_performance").select("export_id", "extracted_at")
-    per_file = parsed_daily.select("export_id", "date").groupBy("export_id").agg(
+    extracted_day = files.select("export_id", utc_date("extracted_at").alias("_extracted_day"))
+    rows = parsed_daily.select("export_id", "date").join(extracted_day, "export_id")
+    late = F.datediff(F.col("_extracted_day"), F.col("date")) > lateness_days
+    per_file = rows.groupBy("export_id").agg(
         F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(late, 1)).alias("late_rows"),
         F.min("date").alias("oldest_date"),
     )
-    late = (
-        parsed_daily.select("export_id", "date")
-        .join(files, "export_id")
-        .where(F.datediff(utc_date("extracted_at"), F.col("date")) > lateness_days)
-        .groupBy("export_id")
-        .agg(F.count(F.lit(1)).alias("late_rows"))
-    )
-    return files.join(per_file, "export_id", "left").join(late, "export_id", "left").select(
+    return files.join(per_file, "export_id", "left").select(
         "export_id",
         "extracted_at",
         F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
