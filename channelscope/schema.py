@@ -122,6 +122,9 @@ HEADLINE_METRICS: tuple[str, ...] = (
     "views_per_sub_gained",
 )
 
+# Columns that record which export file a row came from.
+BOOKKEEPING_COLUMNS: dict[str, tuple[str, ...]] = {"daily_performance": ("export_id", "extracted_at")}
+
 # Text that means "no value" in a numeric column of a CSV export.
 NUMERIC_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
 
@@ -165,4 +168,9 @@ def bind_columns(df: DataFrame, kind: str, extra_types: dict[str, str] | None =
             out.append(cleaned.try_cast(target).alias(c))
         else:
             out.append(col.try_cast(target).alias(c))
+    # Export bookkeeping that a single hand-made file may lack: every row then
+    # belongs to one unnamed file.
+    for c in BOOKKEEPING_COLUMNS.get(kind, ()):
+        if c not in df.columns:
+            out.append(F.lit(None).cast(types[c]).alias(c))
     return df.select(*out, *[F.col(c) for c in others])

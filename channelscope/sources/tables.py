@@ -47,6 +47,46 @@ class ChannelTables:
         )
 
 
+    @classmethod
+    def from_csv_exports(
+        cls,
+        spark: SparkSession,
+        exports_dir: str,
+        files: dict[str, str] | None = None,
+        countries_path: str | None = None,
+    ) -> ChannelTables:
+        """Open the four CSV exports of a channel by their file names.
+
+        ``files`` maps each export kind to a file name (or glob) inside
+        ``exports_dir``; the defaults are the names the channel analytics
+        export uses. A daily export without ``export_id`` and
+        ``extracted_at`` columns is treated as a single file.
+        """
+        names = {**DEFAULT_EXPORT_FILES, **(files or {})}
+        base = exports_dir.rstrip("/")
+
+        def read(kind: str) -> DataFrame:
+            return read_export_csv(spark, f"{base}/{names[kind]}", kind)
+
+        countries = spark.read.parquet(countries_path) if countries_path else None
+        return cls(
+            video_totals=read("video_totals"),
+            audience_splits=read("audience_splits"),
+            daily_performance=read("daily_performance"),
+            video_comments=read("video_comments"),
+            country_codes=countries,
+        )
+
+
+# File names of the four CSV exports of a channel's analytics download.
+DEFAULT_EXPORT_FILES = {
+    "video_totals": "Aggregated_Metrics_By_Video.csv",
+    "audience_splits": "Aggregated_Metrics_By_Country_And_Subscriber_Status.csv",
+    "daily_performance": "Video_Performance_Over_Time.csv",
+    "video_comments": "All_Comments_Final.csv",
+}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a directory of Parquet tables."""
     return spark.read.parquet(_table_path(tables_dir, name))

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from channelscope.schema import MissingColumnsError
+from tests.compare import spark_rows
 from channelscope.sources import clean_comments, clean_videos
 from channelscope.sources.tables import read_export_csv, read_table, write_export_csv
 
@@ -63,3 +64,30 @@ def test_missing_required_column_is_named(spark, scratch):
         f.write("Video Title,Country Code,Views\nA,US,3\n")
     with pytest.raises(MissingColumnsError, match="is_subscribed"):
         read_export_csv(spark, path, "audience_splits")
+
+
+def test_four_csv_exports_load_and_report(spark, data_root, scratch):
+    """The four exports written as CSV under their raw header rows give the same tables."""
+    from channelscope.plans import video_page
+    from channelscope.sources import ChannelTables, clean_audience, clean_comments, clean_videos, current_daily
+    from channelscope.sources.tables import DEFAULT_EXPORT_FILES
+
+    src = f"{data_root}/sf0.001"
+    headers = {r["file_kind"]: list(r["raw_headers"]) for r in read_table(spark, src, "export_files").collect()}
+    for kind, file_name in DEFAULT_EXPORT_FILES.items():
+        df = read_table(spark, src, kind)
+        if kind == "daily_performance":
+            # One hand-made daily file without export bookkeeping.
+            df = df.drop("export_id", "extracted_at").dropDuplicates(["external_video_id", "date"])
+        write_export_csv(df.toDF(*headers[kind]), f"{scratch}/{file_name}")
+    tables = ChannelTables.from_csv_exports(spark, scratch)
+    for got, want in (
+        (clean_videos(tables.video_totals), clean_videos(read_table(spark, src, "video_totals"))),
+        (clean_audience(tables.audience_splits), clean_audience(read_table(spark, src, "audience_splits"))),
+        (clean_comments(tables.video_comments), clean_comments(read_table(spark, src, "video_comments"))),
+    ):
+        assert got.columns == want.columns
+        assert spark_rows(got) == spark_rows(want)
+    videos = clean_videos(tables.video_totals)
+    curves = video_page.view_comparison(current_daily(tables.daily_performance), videos)
+    assert curves.count() > 0
