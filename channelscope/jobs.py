@@ -207,6 +207,14 @@ def subscriber_share_by_video(spark: SparkSession, tables_dir: str) -> DataFrame
     return audience.subscriber_share_by_video(_audience(spark, tables_dir))
 
 
+def audience_watch_time_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.audience_watch_time_by_country(_audience(spark, tables_dir), _countries(spark, tables_dir))
+
+
+def engagement_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return video_page.engagement_by_age(_daily(spark, tables_dir), _videos(spark, tables_dir))
+
+
 # Comments
 
 
@@ -240,6 +248,10 @@ def comment_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     return quality.comment_count_reconciliation(_videos(spark, tables_dir), _comments(spark, tables_dir))
 
 
+def subscriber_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.subscriber_reconciliation(_videos(spark, tables_dir), _daily(spark, tables_dir))
+
+
 def orphan_daily_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.orphan_daily_rows(_daily(spark, tables_dir), _videos(spark, tables_dir))
 

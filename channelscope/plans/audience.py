@@ -53,3 +53,26 @@ def subscriber_share_by_video(audience: DataFrame) -> DataFrame:
         safe_divide("subscribed_views", "total_views")
     )
     return per_title.select("video_title", "total_views", "subscribed_views", share.alias("subscribed_share"))
+
+
+def audience_watch_time_by_country(audience: DataFrame, countries: DataFrame) -> DataFrame:
+    """Views and view-weighted average watch time per country and subscriber status.
+
+    Rows without a watch time (no views) add views but no watch time; the
+    average is NULL when no row of the segment has one.
+    """
+    named = with_country_name(audience, countries)
+    country = F.coalesce(F.col("country_name"), F.lit(OTHER))
+    timed = F.col("average_watch_time").isNotNull()
+    segments = named.groupBy(country.alias("country"), "is_subscribed").agg(
+        F.sum("views").alias("views"),
+        F.sum(F.when(timed, F.col("views") * F.col("average_watch_time"))).alias("_minutes"),
+        F.sum(F.when(timed, F.col("views"))).alias("_timed_views"),
+    )
+    return segments.select(
+        "country",
+        "is_subscribed",
+        "views",
+        F.col("_minutes").alias("watch_minutes"),
+        safe_divide("_minutes", "_timed_views").alias("average_watch_time"),
+    )

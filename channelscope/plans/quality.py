@@ -188,3 +188,22 @@ def export_schema_check(export_files: DataFrame) -> DataFrame:
         F.filter(names, lambda n: ~F.array_contains(required, n)).alias("extra_columns"),
     )
     return checked.withColumn("valid", F.size("missing_columns") == 0)
+
+
+def subscriber_reconciliation(videos: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each video's net subscribers against its daily subscriptions added minus removed."""
+    per_video = daily.groupBy("external_video_id").agg(
+        F.sum("user_subscriptions_added").alias("daily_added"),
+        F.sum("user_subscriptions_removed").alias("daily_removed"),
+    )
+    joined = videos.select("video", "subscribers").join(per_video, F.col("video") == F.col("external_video_id"), "left")
+    added = F.coalesce(F.col("daily_added"), F.lit(0))
+    removed = F.coalesce(F.col("daily_removed"), F.lit(0))
+    return joined.select(
+        "video",
+        "subscribers",
+        added.alias("daily_added"),
+        removed.alias("daily_removed"),
+        (added - removed).alias("daily_net"),
+        (F.col("subscribers") - (added - removed)).alias("difference"),
+    )

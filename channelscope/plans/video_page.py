@@ -133,3 +133,32 @@ def individual_video_page(
     own = aged.where(F.col("video_title") == title).withColumn("current_title", F.lit(title))
     comparison = _comparison(cumulative_views(own), bands)
     return VideoPage(comparison=comparison, audience=audience_breakdown(audience, countries, k, title))
+
+
+ENGAGEMENT_COLUMNS = {
+    "video_likes_added": "median_likes",
+    "user_comments_added": "median_comments",
+    "net_subscriptions": "median_net_subscriptions",
+}
+
+
+def engagement_by_age(daily: DataFrame, videos: DataFrame, cohort_months: int = 12) -> DataFrame:
+    """Median daily likes, comments and net subscriptions per age 0-30 over the cohort.
+
+    The engagement counterpart of the view bands: the same cohort and ages,
+    exact medians of each daily count.
+    """
+    from channelscope.operators.percentiles import exact_percentiles
+
+    aged = with_age(daily, videos, cohort_months).where(F.col("in_cohort") & F.col("in_first_month"))
+    rows = aged.select(
+        "days_published",
+        "video_likes_added",
+        "user_comments_added",
+        (F.col("user_subscriptions_added") - F.col("user_subscriptions_removed")).alias("net_subscriptions"),
+    )
+    result = None
+    for column, name in ENGAGEMENT_COLUMNS.items():
+        med = exact_percentiles(rows, ["days_published"], column, {name: 0.5})
+        result = med if result is None else result.join(med, "days_published", "full")
+    return result.select(F.col("days_published").cast("int").alias("days_published"), *ENGAGEMENT_COLUMNS.values())

@@ -42,6 +42,21 @@ def _norm(v):
     return v
 
 
+def _close(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not (x == y or math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-12)):
+                return False
+        elif isinstance(x, tuple) and isinstance(y, tuple):
+            if not _close(x, y):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
@@ -62,7 +77,7 @@ def diff(spark_df, con, sql: str, limit: int = 5) -> str | None:
     cols, d = duck_rows(con, sql)
     if [c.lower() for c in spark_df.columns] != [c.lower() for c in cols]:
         return f"columns differ: spark {spark_df.columns} vs sql {cols}"
-    if s == d:
+    if s == d or (len(s) == len(d) and all(_close(a, b) for a, b in zip(s, d))):
         return None
     from collections import Counter
 
