@@ -8,6 +8,7 @@ twice and fewer than k countries may be named.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,6 +64,9 @@ def bucket_top_countries(audience: DataFrame, countries: DataFrame, k: int = 10)
     and known; otherwise ``Other``. Views are summed per code first, so the
     join with the top list sees one row per title, status and code.
     """
+    # Both the per-code sums and the top list read the audience: keep it once
+    # rather than cleaning it twice.
+    audience = audience.persist(StorageLevel.MEMORY_AND_DISK)
     per_code = audience.groupBy("video_title", "is_subscribed", "country_code").agg(F.sum("views").alias("views"))
     top = top_country_codes(audience, k).withColumn("_top", F.lit(True))
     named = with_country_name(per_code.join(top, ["video_title", "country_code"], "left"), countries)
