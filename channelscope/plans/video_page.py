@@ -157,8 +157,13 @@ def engagement_by_age(daily: DataFrame, videos: DataFrame, cohort_months: int =
         "user_comments_added",
         (F.col("user_subscriptions_added") - F.col("user_subscriptions_removed")).alias("net_subscriptions"),
     )
-    result = None
-    for column, name in ENGAGEMENT_COLUMNS.items():
-        med = exact_percentiles(rows, ["days_published"], column, {name: 0.5})
-        result = med if result is None else result.join(med, "days_published", "full")
-    return result.select(F.col("days_published").cast("int").alias("days_published"), *ENGAGEMENT_COLUMNS.values())
+    # One pass for all three counts: one row per (age, measure, value).
+    long = rows.select(
+        "days_published", *[F.col(c).cast("double").alias(c) for c in ENGAGEMENT_COLUMNS]
+    ).unpivot(["days_published"], list(ENGAGEMENT_COLUMNS), "measure", "value")
+    medians = exact_percentiles(long, ["days_published", "measure"], "value", {"median": 0.5})
+    wide = medians.groupBy("days_published").pivot("measure", list(ENGAGEMENT_COLUMNS)).agg(F.first("median"))
+    return wide.select(
+        F.col("days_published").cast("int").alias("days_published"),
+        *[F.col(c).alias(name) for c, name in ENGAGEMENT_COLUMNS.items()],
+    )

@@ -101,3 +101,19 @@ def test_comment_stream_counts_repeats_once(spark, data_root, scratch):
     got = comment_totals(spark, f"{scratch}/out")
     want = comment_reports.comment_counts(clean_comments(raw))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_channel_load_writes_and_counts(spark, data_root, scratch):
+    from channelscope.plans.refresh import channel_load
+    from channelscope.sources import ChannelTables
+
+    tables = ChannelTables.from_parquet_dir(spark, f"{data_root}/odd")
+    first = {r["table_name"]: tuple(r)[1:] for r in channel_load(spark, tables, f"{scratch}/load").collect()}
+    again = {r["table_name"]: tuple(r)[1:] for r in channel_load(spark, tables, f"{scratch}/load").collect()}
+    assert first == again
+    assert set(first) == {"videos", "audience", "daily", "comments"}
+    quarantine = spark.read.parquet(f"{scratch}/load/daily_quarantine")
+    assert quarantine.count() == first["daily"][2]
+    assert {r["reason"] for r in quarantine.select("reason").distinct().collect()} <= {"unparseable_date"}
+    reasons = {r["reason"] for r in spark.read.parquet(f"{scratch}/load/videos_quarantine").collect()}
+    assert reasons <= {"summary", "bad_publish_time", "conflicting_id"} and "summary" in reasons
