@@ -5,9 +5,11 @@ Spark built-ins, so they stay inside whole-stage code generation.
 """
 
 from channelscope.functions.arithmetic import (
+    engagement_ratio,
     relative_change,
     round_half_even,
     safe_divide,
+    views_per_sub_gained,
 )
 from channelscope.functions.dates import (
     DAILY_DATE_FORMATS,
@@ -37,6 +39,7 @@ __all__ = [
     "display_label",
     "display_label_text",
     "duration_seconds",
+    "engagement_ratio",
     "fixed_country_bucket",
     "format_percent",
     "months_before",
@@ -50,4 +53,5 @@ __all__ = [
     "sign_class",
     "thumbnail_url",
     "title_case_runs",
+    "views_per_sub_gained",
 ]

@@ -59,3 +59,14 @@ def round_half_even(c: Column | str, digits: int = 1) -> Column:
     return F.when(F.isnull(x) | F.isnan(x), F.lit(None).cast("double")).when(
         (x == float("inf")) | (x == float("-inf")), x
     ).otherwise(text.cast("double"))
+
+
+def engagement_ratio(comments: Column | str, shares: Column | str, likes: Column | str, dislikes: Column | str, views: Column | str) -> Column:
+    """(comments + shares + likes + dislikes) / views, by the rules of :func:`safe_divide`."""
+    total = _as_column(comments) + _as_column(shares) + _as_column(likes) + _as_column(dislikes)
+    return safe_divide(total, views)
+
+
+def views_per_sub_gained(views: Column | str, gained: Column | str) -> Column:
+    """views / subscribers gained, by the rules of :func:`safe_divide`."""
+    return safe_divide(views, gained)

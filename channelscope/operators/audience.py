@@ -72,3 +72,21 @@ def bucket_top_countries(audience: DataFrame, countries: DataFrame, k: int = 10)
     named = with_country_name(per_code.join(top, ["video_title", "country_code"], "left"), countries)
     country = F.when(F.col("_top") & F.col("country_name").isNotNull(), F.col("country_name")).otherwise(F.lit(OTHER))
     return named.select("video_title", "is_subscribed", "country_code", country.alias("country"), "views")
+
+
+def order_audience(df: DataFrame) -> DataFrame:
+    """Rows in chart order: subscriber status, then views, both ascending, then country.
+
+    Adds ``position`` so the order survives being written or compared as a set.
+    """
+    from channelscope.operators.ordering import global_position
+
+    return global_position(
+        df,
+        [
+            F.col("is_subscribed").asc_nulls_last(),
+            F.col("views").asc_nulls_last(),
+            F.col("country").asc_nulls_last(),
+            F.col("video_title").asc_nulls_last(),
+        ],
+    )

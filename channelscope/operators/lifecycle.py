@@ -93,3 +93,12 @@ def against_bands(curves: DataFrame, bands: DataFrame) -> DataFrame:
     """
     b = bands.select("days_published", *CUMULATIVE_BANDS.values())
     return curves.join(F.broadcast(b), "days_published", "left")
+
+
+def order_by_age(df: DataFrame, id_col: str = "video") -> DataFrame:
+    """Rows of each video by age, as its curve is drawn, with a ``position`` column.
+
+    The position counts within each video (at most 31 rows per video).
+    """
+    w = Window.partitionBy(id_col).orderBy(F.col("days_published").asc_nulls_last(), F.col("views").asc_nulls_last())
+    return df.withColumn("position", F.row_number().over(w))

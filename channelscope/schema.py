@@ -174,3 +174,17 @@ def bind_columns(df: DataFrame, kind: str, extra_types: dict[str, str] | None =
         if c not in df.columns:
             out.append(F.lit(None).cast(types[c]).alias(c))
     return df.select(*out, *[F.col(c) for c in others])
+
+
+def normalize_headers(df: DataFrame, kind: str) -> DataFrame:
+    """Rename every column of a raw export by the renaming rules of ``kind``."""
+    from channelscope.functions.text import normalize_header_text
+
+    return df.toDF(*[normalize_header_text(c, kind) for c in df.columns])
+
+
+def select_numeric(df: DataFrame) -> DataFrame:
+    """Only the numeric columns of ``df``, in order."""
+    from pyspark.sql.types import NumericType
+
+    return df.select(*[f"`{f.name}`" for f in df.schema.fields if isinstance(f.dataType, NumericType)])

@@ -3,7 +3,15 @@
 from channelscope.sources.audience import clean_audience
 from channelscope.sources.comments import clean_comments
 from channelscope.sources.daily import current_daily, daily_quarantine, parse_daily
-from channelscope.sources.tables import ChannelTables, read_export_csv, write_export_csv
+from channelscope.sources.tables import (
+    ChannelTables,
+    read_export_csv,
+    scan_audience,
+    scan_comments,
+    scan_daily,
+    scan_videos,
+    write_export_csv,
+)
 from channelscope.sources.videos import clean_videos, tag_videos, videos_quarantine
 
 __all__ = [
@@ -15,6 +23,10 @@ __all__ = [
     "daily_quarantine",
     "parse_daily",
     "read_export_csv",
+    "scan_audience",
+    "scan_comments",
+    "scan_daily",
+    "scan_videos",
     "tag_videos",
     "videos_quarantine",
     "write_export_csv",

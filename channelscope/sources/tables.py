@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelscope.functions.text import normalize_header_text
-from channelscope.schema import bind_columns
+from channelscope.schema import bind_columns, normalize_headers
 
 # Marks a quoted empty field while reading CSV, so that "" (empty text) and an
 # empty unquoted field (no value) stay apart.
@@ -120,7 +119,7 @@ def read_export_csv(
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    renamed = raw.toDF(*[normalize_header_text(c, kind) for c in raw.columns])
+    renamed = normalize_headers(raw, kind)
     restored = renamed.select(
         *[F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c) for c in renamed.columns]
     )
@@ -142,3 +141,23 @@ def write_export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
+
+
+def scan_videos(spark: SparkSession, path: str) -> DataFrame:
+    """The per-video totals export (CSV with raw headers), bound by name."""
+    return read_export_csv(spark, path, "video_totals")
+
+
+def scan_audience(spark: SparkSession, path: str) -> DataFrame:
+    """The country and subscriber-status export (CSV with raw headers), bound by name."""
+    return read_export_csv(spark, path, "audience_splits")
+
+
+def scan_daily(spark: SparkSession, path: str) -> DataFrame:
+    """The daily performance export (CSV with raw headers), bound by name."""
+    return read_export_csv(spark, path, "daily_performance")
+
+
+def scan_comments(spark: SparkSession, path: str) -> DataFrame:
+    """The comment export (multi-line CSV with raw headers), bound by name."""
+    return read_export_csv(spark, path, "video_comments")

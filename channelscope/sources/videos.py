@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelscope.functions import duration_seconds, parse_publish_date, safe_divide
+from channelscope.functions import duration_seconds, engagement_ratio, parse_publish_date, views_per_sub_gained
 from channelscope.schema import bind_columns
 
 SUMMARY_VIDEO_ID = "Total"
@@ -43,12 +43,11 @@ def tag_videos(video_totals: DataFrame) -> DataFrame:
 
 def _with_derived(kept: DataFrame) -> DataFrame:
     source_columns = [c for c in kept.columns if c not in (_REASON, _PUBLISH_DATE)]
-    engagement = F.col("comments_added") + F.col("shares") + F.col("likes") + F.col("dislikes")
     return kept.select(
         *[F.col(_PUBLISH_DATE).alias(c) if c == "video_publish_time" else F.col(c) for c in source_columns],
         duration_seconds("average_view_duration").alias("average_duration_in_sec"),
-        safe_divide(engagement, "views").alias("engagement_ratio"),
-        safe_divide("views", "subscribers_gained").alias("views_per_sub_gained"),
+        engagement_ratio("comments_added", "shares", "likes", "dislikes", "views").alias("engagement_ratio"),
+        views_per_sub_gained("views", "subscribers_gained").alias("views_per_sub_gained"),
     )
 
 

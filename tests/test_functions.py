@@ -122,3 +122,30 @@ def test_sign_bucket_thumbnail(spark):
         "USA", "India", "Other", "Other", "Other"
     ]
     assert _one(spark, thumbnail_url("v"), [("abc",)], "v string") == ["https://i.ytimg.com/vi/abc/hqdefault.jpg"]
+
+
+def test_named_ratios_and_numeric_selection(spark):
+    from channelscope.functions import engagement_ratio, views_per_sub_gained
+    from channelscope.schema import normalize_headers, select_numeric
+
+    df = spark.createDataFrame([(1, 2, 3, 4, 10, 0, "x")], "c long, s long, l long, d long, v long, g long, t string")
+    row = df.select(engagement_ratio("c", "s", "l", "d", "v").alias("e"), views_per_sub_gained("v", "g").alias("p")).first()
+    assert (row["e"], row["p"]) == (1.0, math.inf)
+    assert select_numeric(df).columns == ["c", "s", "l", "d", "v", "g"]
+    raw = spark.createDataFrame([(1,)], "`RPM (USD)` long")
+    assert normalize_headers(raw, "video_totals").columns == ["rpm_in_usd"]
+
+
+def test_display_orderings(spark):
+    from channelscope.operators.audience import order_audience
+    from channelscope.operators.lifecycle import order_by_age
+
+    seg = spark.createDataFrame(
+        [("T", True, "India", 30), ("T", False, "Other", 405), ("T", True, "United States", 50), ("T", None, "Other", 1)],
+        "video_title string, is_subscribed boolean, country string, views long",
+    )
+    got = [(r["position"], r["is_subscribed"], r["views"]) for r in order_audience(seg).orderBy("position").collect()]
+    assert got == [(1, False, 405), (2, True, 30), (3, True, 50), (4, None, 1)]
+    curve = spark.createDataFrame([("v", 3, 1), ("v", 0, 5), ("w", 1, 2)], "video string, days_published int, views long")
+    got = sorted((r["video"], r["days_published"], r["position"]) for r in order_by_age(curve).collect())
+    assert got == [("v", 0, 1), ("v", 3, 2), ("w", 1, 1)]
