@@ -202,7 +202,7 @@ def approx_percentiles(
         F.percentile_approx(F.when(~small, v), ps, accuracy).alias("_approx"),
     ]
     if mean is not None:
-        aggs.append(F.avg(F.col(value)).alias(mean))
+        aggs.append((F.sum(F.col(value)).cast("double") / F.count(F.col(value))).alias(mean))
     grouped = sized.groupBy(*keys).agg(*aggs)
     pick = F.when(F.col("_size") <= exact_limit, F.col("_exact")).otherwise(F.col("_approx"))
     return grouped.select(

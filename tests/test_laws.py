@@ -92,7 +92,7 @@ def test_view_benchmark_estimates_within_bounds(spark, tables, cleaned):
         for col, p in (("p20_views", 0.2), ("median_views", 0.5), ("p80_views", 0.8)):
             lo, hi = _bounds(vals, p, 0.01)
             assert lo - 1e-9 <= row[col] <= hi + 1e-9
-        assert row["mean_views"] == pytest.approx(exact[day]["mean_views"])
+        assert row["mean_views"] == exact[day]["mean_views"]
 
 
 def test_kpi_estimates_within_bounds(spark, tables, cleaned):
