@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import namedtuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,15 +58,24 @@ def _comparison(aged_curves: DataFrame, bands: DataFrame) -> DataFrame:
     )
 
 
+def _first_month(daily: DataFrame, videos: DataFrame, cohort_months: int) -> DataFrame:
+    """Aged daily rows of ages 0-30, kept once for both the bands and the curves.
+
+    At most 31 rows per video, a small slice of the daily table.
+    """
+    aged = with_age(daily, videos, cohort_months)
+    return aged.where(F.col("in_first_month")).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def view_comparison(daily: DataFrame, videos: DataFrame, cohort_months: int = 12, bands: DataFrame | None = None) -> DataFrame:
     """Every video's cumulative views over days 0-30 beside the channel's bands.
 
     Videos of every age get a curve, not only the cohort behind the bands.
     """
-    aged = with_age(daily, videos, cohort_months)
+    first = _first_month(daily, videos, cohort_months)
     if bands is None:
-        bands = view_bands(aged)
-    return _comparison(cumulative_views(aged), bands)
+        bands = view_bands(first)
+    return _comparison(cumulative_views(first), bands)
 
 
 def band_of(cum: str = "cum_views") -> F.Column:
@@ -128,9 +138,9 @@ def individual_video_page(
     id with such rows gets its own curve, and a renamed video's days under
     another title are left out. The bands use the whole channel.
     """
-    aged = with_age(daily, videos, cohort_months)
-    bands = view_bands(aged)
-    own = aged.where(F.col("video_title") == title).withColumn("current_title", F.lit(title))
+    first = _first_month(daily, videos, cohort_months)
+    bands = view_bands(first)
+    own = first.where(F.col("video_title") == title).withColumn("current_title", F.lit(title))
     comparison = _comparison(cumulative_views(own), bands)
     return VideoPage(comparison=comparison, audience=audience_breakdown(audience, countries, k, title))
 
