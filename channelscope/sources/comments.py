@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from channelscope.schema import COLUMN_TYPES, bind_columns
 
@@ -17,4 +18,9 @@ def clean_comments(video_comments: DataFrame) -> DataFrame:
     missing video ids are kept.
     """
     rows = bind_columns(video_comments, "video_comments")
-    return rows.dropDuplicates(["comment_id"])
+    # Keep the first row of each id; ``row_number() == 1`` lets Spark drop
+    # copies on the map side before the shuffle, and unused columns (the
+    # text, for counts) are pruned below it.
+    order = [F.col(c).desc_nulls_last() for c in ("date", "like_count", "reply_count", "user_id", "vid_id") if c in rows.columns]
+    w = Window.partitionBy("comment_id").orderBy(*order)
+    return rows.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
