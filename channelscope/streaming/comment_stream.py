@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from channelscope.streaming.common import latest_by_batch, read_landing, write_batch
+from channelscope.streaming.common import advance_snapshot, current_rows, read_landing
 
 PAIR_SCHEMA = "vid_id string, user_id string, comments bigint, total_likes bigint, last_comment_at timestamp"
 
@@ -42,7 +42,7 @@ def start_comment_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/pairs", batch_id)
+        advance_snapshot(spark, out, "pairs", batch, batch_id, ["vid_id", "user_id"], PAIR_SCHEMA)
 
     writer = pairs.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -51,7 +51,7 @@ def start_comment_stream(
 
 def comment_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per video id: comments, distinct commenters, likes and latest comment time."""
-    pairs = latest_by_batch(spark, f"{root.rstrip('/')}/pairs", ["vid_id", "user_id"], PAIR_SCHEMA)
+    pairs = current_rows(spark, root.rstrip("/"), "pairs", ["vid_id", "user_id"], PAIR_SCHEMA)
     return pairs.groupBy("vid_id").agg(
         F.sum("comments").alias("comments"),
         F.count("user_id").alias("commenters"),

@@ -46,3 +46,49 @@ def latest_by_batch(spark: SparkSession, path: str, key: list[str], empty_schema
         return spark.createDataFrame([], empty_schema)
     w = Window.partitionBy(*key).orderBy(F.col("batch").desc())
     return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch")
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+
+
+def advance_snapshot(spark: SparkSession, root: str, name: str, batch: DataFrame, batch_id: int, key: list[str], schema: str) -> DataFrame:
+    """Log one micro-batch and write the current rows as of it; return those rows.
+
+    The log ``<root>/<name>`` is the source of truth. The snapshot
+    ``<root>/<name>_current/batch=<id>`` is the previous batch's snapshot
+    without the keys this batch updates, plus this batch's rows, so a batch
+    reads the current rows rather than the whole log. Without a finished
+    previous snapshot it is rebuilt from the log.
+    """
+    log = f"{root}/{name}"
+    write_batch(batch, log, batch_id)
+    prev_path = f"{root}/{name}_current/batch={int(batch_id) - 1}"
+    # Read the batch back from its log partition rather than evaluating the
+    # micro-batch (and its stateful step) a second time.
+    rows = spark.read.parquet(log).where(F.col("batch") == int(batch_id)).select(*[c.split(" ")[0] for c in schema.split(", ")])
+    if int(batch_id) > 0 and _committed(spark, prev_path):
+        prev = spark.read.parquet(prev_path)
+        current = prev.join(rows.select(*key), key, "left_anti").unionByName(rows)
+    else:
+        current = latest_by_batch(spark, log, key, schema)
+    path = f"{root}/{name}_current/batch={int(batch_id)}"
+    current.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def current_rows(spark: SparkSession, root: str, name: str, key: list[str], schema: str) -> DataFrame:
+    """The current row of every key: the latest finished snapshot, else the log."""
+    log = f"{root}/{name}"
+    try:
+        latest = spark.read.parquet(log).agg(F.max("batch")).first()[0]
+    except AnalysisException:
+        latest = None
+    if latest is not None:
+        path = f"{root}/{name}_current/batch={int(latest)}"
+        if _committed(spark, path):
+            return spark.read.parquet(path)
+    return latest_by_batch(spark, log, key, schema)

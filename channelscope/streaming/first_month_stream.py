@@ -8,8 +8,9 @@ restated day replaces what was there. A video's state never exceeds 31
 entries, however many files repeat its days. Every update emits the
 video's whole curve with running sums; a micro-batch writes those rows to
 its own partition of a log, and the current curve of each (video, age) is
-the one of the latest batch. The channel's bands are rebuilt from the
-current curves after each batch.
+the one of the latest batch. A snapshot of the current curves is carried
+from batch to batch, so the channel's bands are rebuilt after each batch
+from the current curves (at most 31 rows per video), not from the log.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from channelscope.functions import days_between, parse_daily_date
 from channelscope.operators.lifecycle import FIRST_MONTH_DAYS, view_bands
 from channelscope.operators.windows import with_window_flags
 from channelscope.schema import bind_columns
-from channelscope.streaming.common import latest_by_batch, read_landing, write_batch
+from channelscope.streaming.common import advance_snapshot, current_rows, read_landing
 
 # Ship this module's state function with its code, so executors need not
 # have the package installed to run it.
@@ -118,7 +119,7 @@ def first_month_rows(stream: DataFrame, videos: DataFrame, cohort_months: int =
 
 def current_curves(spark: SparkSession, root: str) -> DataFrame:
     """The current curve row of every (video, age) written by the stream."""
-    return latest_by_batch(spark, f"{root.rstrip('/')}/curves", CURVE_KEY, CURVE_SCHEMA)
+    return current_rows(spark, root.rstrip("/"), "curves", CURVE_KEY, CURVE_SCHEMA)
 
 
 def bands_from_curves(curves: DataFrame) -> DataFrame:
@@ -147,8 +148,8 @@ def start_first_month_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/curves", batch_id)
-        bands_from_curves(current_curves(spark, out)).write.mode("overwrite").parquet(f"{out}/bands")
+        current = advance_snapshot(spark, out, "curves", batch, batch_id, CURVE_KEY, CURVE_SCHEMA)
+        bands_from_curves(current).write.mode("overwrite").parquet(f"{out}/bands")
 
     writer = curves.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
