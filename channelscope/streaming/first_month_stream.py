@@ -61,6 +61,17 @@ CURVE_SCHEMA = "video string, days_published int, views bigint, cum_views bigint
 CURVE_KEY = ["video", "days_published"]
 
 
+# Types of the state arrays; pandas turns integer columns with gaps into
+# floats, so values are converted back before they are stored.
+_STATE_TYPES = dict(item.split(" array<") for item in STATE_SCHEMA.split(", "))
+
+
+def _state_values(column: pd.Series, name: str) -> list:
+    kind = _STATE_TYPES[name].rstrip(">")
+    cast = {"int": int, "bigint": int, "double": float, "string": str}[kind]
+    return [None if pd.isna(x) else cast(x) for x in column.tolist()]
+
+
 def _winners(rows: pd.DataFrame) -> pd.DataFrame:
     ranked = rows.sort_values(list(ORDER_COLUMNS), ascending=False, na_position="last", kind="mergesort")
     return ranked.drop_duplicates("days_published", keep="first").sort_values("days_published")
@@ -85,7 +96,7 @@ def update_curve(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     for c in ("days_published", "extracted_us", "export_id"):
         rows[c] = rows[c].astype("int64")
     best = _winners(rows)
-    state.update(tuple([None if pd.isna(x) else x for x in best[c].tolist()] for c in STATE_COLUMNS))
+    state.update(tuple(_state_values(best[c], c) for c in STATE_COLUMNS))
     yield pd.DataFrame(
         {
             "video": video,

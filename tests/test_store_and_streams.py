@@ -117,3 +117,17 @@ def test_channel_load_writes_and_counts(spark, data_root, scratch):
     assert {r["reason"] for r in quarantine.select("reason").distinct().collect()} <= {"unparseable_date"}
     reasons = {r["reason"] for r in spark.read.parquet(f"{scratch}/load/videos_quarantine").collect()}
     assert reasons <= {"summary", "bad_publish_time", "conflicting_id"} and "summary" in reasons
+
+
+def test_first_month_state_keeps_counts_next_to_gaps(spark, scratch):
+    # Made-up exports: v1 has a day without a view count, then a later file
+    # adds another day, so the state is stored and read back with a gap.
+    videos = clean_videos(spark.createDataFrame(R.VIDEO_ROWS, R.VIDEO_COLUMNS))
+    first = [R.daily("2022-08-31", "v1", "Alpha", 10), R.daily("2022-09-01", "v1", "Alpha", None)]
+    second = [R.daily("2022-09-02", "v1", "Alpha", 7, export_id=2, extracted_at=R.T2)]
+    landing = f"{scratch}/landing"
+    for i, rows in enumerate((first, second)):
+        _land([spark.createDataFrame(rows, R.DAILY_COLUMNS)], landing, i)
+        start_first_month_stream(spark, f"{landing}/*", videos, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    got = sorted((r["days_published"], r["views"], r["cum_views"]) for r in current_curves(spark, f"{scratch}/out").collect())
+    assert got == [(0, 10, 10), (1, None, 10), (2, 7, 17)]
