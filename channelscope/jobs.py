@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from channelscope.plans import aggregate_page, audience, comments, quality, video_page
+from channelscope.operators.store import merge_export_files
+from channelscope.plans import aggregate_page, audience, comments, quality, refresh, video_page
+from channelscope.session import job_dir
 from channelscope.sources import (
+    ChannelTables,
     clean_audience,
     clean_comments,
     clean_videos,
@@ -287,26 +290,19 @@ def export_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def channel_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean and write all four exports; rows read, kept and quarantined per table."""
-    from channelscope.plans.refresh import channel_load as load
-    from channelscope.session import job_dir
-    from channelscope.sources import ChannelTables
-
-    return load(spark, ChannelTables.from_parquet_dir(spark, tables_dir), job_dir(spark, "channel_load", tables_dir))
+    return refresh.channel_load(
+        spark, ChannelTables.from_parquet_dir(spark, tables_dir), job_dir(spark, "channel_load", tables_dir)
+    )
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the seven dashboard report tables; one row per written table."""
-    from channelscope.plans.refresh import dashboard_refresh as refresh
-    from channelscope.session import job_dir
-    from channelscope.sources import ChannelTables
-
-    return refresh(spark, ChannelTables.from_parquet_dir(spark, tables_dir), job_dir(spark, "dashboard_refresh", tables_dir))
+    return refresh.dashboard_refresh(
+        spark, ChannelTables.from_parquet_dir(spark, tables_dir), job_dir(spark, "dashboard_refresh", tables_dir)
+    )
 
 
 def daily_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the daily export files one at a time into the current daily table."""
-    from channelscope.operators.store import merge_export_files
-    from channelscope.session import job_dir
-
     raw = read_table(spark, tables_dir, "daily_performance")
     return merge_export_files(spark, raw, job_dir(spark, "daily_upsert", tables_dir))
