@@ -1,4 +1,4 @@
-"""Column contracts of the four channel exports.
+"""Column rules of the four channel exports.
 
 Each export is bound to its columns by name, never by position: the known
 columns are cast to their types, unknown columns pass through unchanged and
