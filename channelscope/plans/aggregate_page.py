@@ -133,26 +133,46 @@ def _kpi_rows(medians: DataFrame, recent: int, baseline: int) -> DataFrame:
     )
 
 
-def kpi_summary(videos: DataFrame, recent: int = 6, baseline: int = 12, exact: bool = True, accuracy: int = 10000) -> DataFrame:
+def kpi_summary(
+    videos: DataFrame,
+    recent: int = 6,
+    baseline: int = 12,
+    exact: bool = True,
+    accuracy: int = 10000,
+    medians: DataFrame | None = None,
+) -> DataFrame:
     """Headline KPIs: the recent median, rounded, and its change from the baseline median."""
-    medians = window_medians(videos, HEADLINE_METRICS, (recent, baseline), exact=exact, accuracy=accuracy)
+    if medians is None:
+        medians = window_medians(videos, HEADLINE_METRICS, (recent, baseline), exact=exact, accuracy=accuracy)
     return _kpi_rows(medians, recent, baseline)
 
 
-def _baseline_struct(videos: DataFrame, metrics: Sequence[str], months: int):
-    medians = window_medians(videos, metrics, (months,))
+def headline_medians(videos: DataFrame) -> DataFrame:
+    """6- and 12-month medians of the ten headline metrics, shared by the page's reports."""
+    return window_medians(videos, HEADLINE_METRICS, (6, 12))
+
+
+def _baseline_struct(videos: DataFrame, metrics: Sequence[str], months: int, medians: DataFrame | None = None):
+    if medians is None:
+        medians = window_medians(videos, metrics, (months,))
     one_row = medians.groupBy().pivot("metric", list(metrics)).agg(F.first(f"median_{months}_months"))
     return one_row.select(F.struct(*[F.col(m) for m in metrics])).scalar()
 
 
 def relative_to_median(
-    videos: DataFrame, metrics: Sequence[str], months: int = 12, keep: Sequence[str] = ("video", "video_title")
+    videos: DataFrame,
+    metrics: Sequence[str],
+    months: int = 12,
+    keep: Sequence[str] = ("video", "video_title"),
+    medians: DataFrame | None = None,
 ) -> DataFrame:
     """Every metric replaced by ``(x - median) / median`` of its trailing-window median.
 
     The medians are one row, read by the main query as a scalar subquery.
+    ``medians`` may pass in a :func:`window_medians` result that covers the
+    window, so that pages showing several reports aggregate once.
     """
-    base = _baseline_struct(videos, metrics, months)
+    base = _baseline_struct(videos, metrics, months, medians)
     # One reference to the subquery; the metrics read its fields from a column.
     with_base = videos.select(*keep, *metrics, base.alias("_base"))
     return with_base.select(
@@ -166,9 +186,11 @@ def median_deviation_all_metrics(videos: DataFrame, months: int = 12) -> DataFra
     return relative_to_median(videos, VIDEO_NUMERIC_COLUMNS, months, keep=("video", "video_title", "video_publish_time"))
 
 
-def video_deviation(videos: DataFrame, months: int = 12) -> DataFrame:
+def video_deviation(videos: DataFrame, months: int = 12, medians: DataFrame | None = None) -> DataFrame:
     """The ten headline metrics of every video relative to the 12-month medians."""
-    dev = relative_to_median(videos, HEADLINE_METRICS, months, keep=("video", "video_title", "video_publish_time"))
+    dev = relative_to_median(
+        videos, HEADLINE_METRICS, months, keep=("video", "video_title", "video_publish_time"), medians=medians
+    )
     return dev.withColumnRenamed("video_publish_time", "publish_date")
 
 
@@ -224,12 +246,14 @@ def aggregate_metrics_page(videos: DataFrame) -> AggregatePage:
     """The whole aggregate page from one cleaned video table.
 
     ``kpis`` are the ten tiles, ``deviation`` the formatted grid and
-    ``funnel`` the labelled funnel table. Callers that build all three should
-    persist ``videos`` first so the export is read and cleaned once.
+    ``funnel`` the labelled funnel table. The medians are aggregated once for
+    the tiles and the grid; callers that build all three should persist
+    ``videos`` first so the export is read and cleaned once.
     """
+    medians = headline_medians(videos)
     return AggregatePage(
-        kpis=kpi_summary(videos),
-        deviation=deviation_table(video_deviation(videos)),
+        kpis=kpi_summary(videos, medians=medians),
+        deviation=deviation_table(video_deviation(videos, medians=medians)),
         funnel=with_display_labels(video_performance(videos)),
     )
 
@@ -238,6 +262,7 @@ __all__ = [
     "AggregatePage",
     "aggregate_metrics_page",
     "deviation_table",
+    "headline_medians",
     "kpi_summary",
     "latest_publish_date",
     "median_deviation_all_metrics",

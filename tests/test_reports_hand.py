@@ -110,3 +110,16 @@ def test_namibia_is_a_code(spark):
     countries = spark.createDataFrame(R.COUNTRY_ROWS, "alpha_2 string, name string")
     row = audience.audience_with_country_name(aud, countries).collect()[0]
     assert (row["country_code"], row["country_name"], row["is_subscribed"]) == ("NA", "Namibia", True)
+
+
+def test_page_shares_medians(videos):
+    medians = aggregate_page.headline_medians(videos)
+    assert sorted(aggregate_page.kpi_summary(videos, medians=medians).collect()) == sorted(
+        aggregate_page.kpi_summary(videos).collect()
+    )
+    assert sorted(aggregate_page.video_deviation(videos, medians=medians).collect()) == sorted(
+        aggregate_page.video_deviation(videos).collect()
+    )
+    page = aggregate_page.aggregate_metrics_page(videos)
+    assert page.kpis.count() == 10 and page.deviation.count() == 5 and page.funnel.count() == 5
+    assert "Avg. % Viewed" in page.deviation.columns and "Thumbnail" in page.funnel.columns
