@@ -9,6 +9,7 @@ under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,7 +137,7 @@ def video_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aggregate_metrics_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The aggregate page's formatted deviation grid; the tiles and funnel come from the same load."""
-    videos = _videos(spark, tables_dir)
+    videos = _videos(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     return aggregate_page.aggregate_metrics_page(videos).deviation
 
 
