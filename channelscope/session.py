@@ -8,10 +8,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; callers with their own session keep theirs.
+# Shuffles start wide and adaptive execution merges them to about 128 MB per
+# task, splits skewed join partitions, and turns small joins into broadcasts;
+# the streams keep their state (every comment id seen, each video's first
+# month) in RocksDB rather than in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
