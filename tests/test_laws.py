@@ -134,3 +134,19 @@ def test_window_medians_same_with_either_strategy(cleaned, monkeypatch):
     monkeypatch.setattr(aggregate_page, "MAX_VALUES_PER_GROUP", -1)
     ranged = sorted(aggregate_page.trailing_metric_medians(videos).collect())
     assert in_task == ranged
+
+
+def test_global_position_equals_row_number(spark):
+    from pyspark.sql import Window
+
+    from channelscope.operators.ordering import global_position
+
+    # Many rows over many partitions, with repeated leading keys.
+    rows = spark.range(0, 60000, numPartitions=13).select(
+        (F.col("id") * 7919 % 97).alias("day"), F.col("id").cast("string").alias("key")
+    )
+    order = [F.col("day").desc(), F.col("key").asc()]
+    got = global_position(rows, order).select("day", "key", "position")
+    want = rows.select("day", "key", F.row_number().over(Window.orderBy(*order)).alias("position"))
+    assert got.exceptAll(want).count() == 0 and got.count() == 60000
+    assert got.agg(F.min("position"), F.max("position"), F.countDistinct("position")).first() == (1, 60000, 60000)
