@@ -150,3 +150,20 @@ def test_global_position_equals_row_number(spark):
     want = rows.select("day", "key", F.row_number().over(Window.orderBy(*order)).alias("position"))
     assert got.exceptAll(want).count() == 0 and got.count() == 60000
     assert got.agg(F.min("position"), F.max("position"), F.countDistinct("position")).first() == (1, 60000, 60000)
+
+
+def test_ranked_percentiles_with_a_hot_group_match_numpy(spark):
+    from channelscope.operators.percentiles import exact_percentiles
+
+    # One group holds most rows, so its values span many range partitions.
+    n = 50000
+    rows = spark.range(0, n, numPartitions=16).select(
+        F.when(F.col("id") % 10 < 7, F.lit(0)).otherwise(F.col("id") % 5).alias("g"),
+        (F.col("id") * 2654435761 % 1000).cast("double").alias("v"),
+    )
+    outs = {"p20": 0.2, "p50": 0.5, "p80": 0.8, "p99": 0.99}
+    got = {r["g"]: r for r in exact_percentiles(rows, ["g"], "v", outs, max_values=0).collect()}
+    local = rows.toPandas()
+    for g, part in local.groupby("g"):
+        for name, p in outs.items():
+            assert got[g][name] == pytest.approx(float(np.percentile(part["v"], p * 100)), rel=1e-12)
