@@ -237,6 +237,14 @@ def comments_for_video(spark: SparkSession, tables_dir: str, video_id: str | Non
     return comments.comments_for_video(clean_comments(raw), video_id)
 
 
+def retention_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return video_page.retention_by_age(_daily(spark, tables_dir), _videos(spark, tables_dir))
+
+
+def top_commenters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comments.top_commenters(_comments(spark, tables_dir))
+
+
 def comment_activity_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comments.comment_activity_by_age(_comments(spark, tables_dir), _videos(spark, tables_dir))
 

@@ -55,3 +55,19 @@ def comment_activity_by_age(comments: DataFrame, videos: DataFrame, days: int =
     )
     w = Window.partitionBy("video").orderBy("days_published").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_day.withColumn("cum_comments", F.sum("comments").over(w))
+
+
+def top_commenters(comments: DataFrame, k: int = 10) -> DataFrame:
+    """Each video's k most active commenters: comments and likes, ties to the smaller id.
+
+    Counting per (video, commenter) first spreads a viral video over many
+    tasks, and ``row_number() <= k`` keeps a partial top-k per map partition.
+    """
+    per_user = (
+        comments.where(F.col("vid_id").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy("vid_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("comments"), F.sum("like_count").alias("likes"))
+    )
+    w = Window.partitionBy("vid_id").orderBy(F.col("comments").desc(), F.col("likes").desc_nulls_last(), F.col("user_id"))
+    ranked = per_user.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("vid_id", F.col("rank").cast("int").alias("rank"), "user_id", "comments", "likes")

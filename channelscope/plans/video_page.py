@@ -176,3 +176,23 @@ def engagement_by_age(daily: DataFrame, videos: DataFrame, cohort_months: int =
         F.col("days_published").cast("int").alias("days_published"),
         *[F.col(c).alias(name) for c, name in ENGAGEMENT_COLUMNS.items()],
     )
+
+
+RETENTION_COLUMNS = {
+    "average_view_percentage": "median_view_percentage",
+    "average_watch_time": "median_watch_time",
+}
+
+
+def retention_by_age(daily: DataFrame, videos: DataFrame, cohort_months: int = 12) -> DataFrame:
+    """Median daily retention (share of the video watched, minutes watched) per age 0-30 over the cohort."""
+    aged = with_age(daily, videos, cohort_months).where(F.col("in_cohort") & F.col("in_first_month"))
+    long = aged.select("days_published", *RETENTION_COLUMNS).unpivot(
+        ["days_published"], list(RETENTION_COLUMNS), "measure", "value"
+    )
+    medians = exact_percentiles(long, ["days_published", "measure"], "value", {"median": 0.5})
+    wide = medians.groupBy("days_published").pivot("measure", list(RETENTION_COLUMNS)).agg(F.first("median"))
+    return wide.select(
+        F.col("days_published").cast("int").alias("days_published"),
+        *[F.col(c).alias(name) for c, name in RETENTION_COLUMNS.items()],
+    )

@@ -22,6 +22,9 @@ BATCH_REPORTS = [
     "video_catalog",
     "restated_days",
     "export_schema_check",
+    "top_commenters",
+    "retention_by_age",
+    "comment_activity_by_age",
 ]
 
 
@@ -48,3 +51,9 @@ def test_top_k_is_limited_before_the_shuffle(spark, data_root):
 def test_comment_filter_reaches_the_scan(spark, data_root):
     df = jobs.comments_for_video(spark, f"{data_root}/sf0.001", video_id="abc")
     assert "PushedFilters: [IsNotNull(vid_id), EqualTo(vid_id,abc)]" in _plan(df)
+
+
+def test_top_commenters_limited_before_the_shuffle(spark, data_root):
+    df = jobs.top_commenters(spark, f"{data_root}/sf0.001")
+    df.collect()
+    assert "WindowGroupLimit" in _plan(df)
