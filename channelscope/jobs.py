@@ -245,6 +245,10 @@ def top_commenters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comments.top_commenters(_comments(spark, tables_dir))
 
 
+def comment_script_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comments.comment_script_mix(_comments(spark, tables_dir))
+
+
 def comment_activity_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comments.comment_activity_by_age(_comments(spark, tables_dir), _videos(spark, tables_dir))
 

@@ -71,3 +71,40 @@ def top_commenters(comments: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("vid_id").orderBy(F.col("comments").desc(), F.col("likes").desc_nulls_last(), F.col("user_id"))
     ranked = per_user.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("vid_id", F.col("rank").cast("int").alias("rank"), "user_id", "comments", "likes")
+
+
+# Writing systems a comment can be counted under, in tie-break order, with
+# the letters that belong to each.
+SCRIPTS = (
+    ("latin", r"\p{IsLatin}"),
+    ("cyrillic", r"\p{IsCyrillic}"),
+    ("devanagari", r"\p{IsDevanagari}"),
+    ("cjk", r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}]"),
+)
+
+
+def comment_script_mix(comments: DataFrame) -> DataFrame:
+    """Per video id: how many comments are written mainly in each script, and their share.
+
+    A comment counts for the script with the most letters in its whole
+    text (ties in the order latin, cyrillic, devanagari, cjk), or ``none``
+    when it has no letter of these scripts. Comments are counted per
+    (video, script) with map-side combining, so a viral video is no hot spot.
+    """
+    text = F.coalesce(F.col("comments"), F.lit(""))
+    scored = F.array(
+        *[
+            F.struct(F.regexp_count(text, F.lit(pattern)).alias("letters"), F.lit(-i).alias("order"), F.lit(name).alias("script"))
+            for i, (name, pattern) in enumerate(SCRIPTS)
+        ]
+    )
+    best = F.array_max(scored)
+    script = F.when(best["letters"] > 0, best["script"]).otherwise(F.lit("none"))
+    per_script = (
+        comments.where(F.col("vid_id").isNotNull())
+        .select("vid_id", script.alias("script"))
+        .groupBy("vid_id", "script")
+        .agg(F.count(F.lit(1)).alias("comments"))
+    )
+    total = F.sum("comments").over(Window.partitionBy("vid_id"))
+    return per_script.select("vid_id", "script", "comments", (F.col("comments") / total).alias("share"))

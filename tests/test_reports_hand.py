@@ -123,3 +123,28 @@ def test_page_shares_medians(videos):
     page = aggregate_page.aggregate_metrics_page(videos)
     assert page.kpis.count() == 10 and page.deviation.count() == 5 and page.funnel.count() == 5
     assert "Avg. % Viewed" in page.deviation.columns and "Thumbnail" in page.funnel.columns
+
+
+def test_comment_script_mix(spark):
+    from channelscope.plans.comments import comment_script_mix
+
+    # Made-up comments for the test, one per writing system, plus a tie and an emoji-only text.
+    rows = [
+        ("c1", "v1", "u1", "great video", 0, 0, dt.datetime(2021, 1, 1)),
+        ("c2", "v1", "u2", "спасибо!", 0, 0, dt.datetime(2021, 1, 1)),
+        ("c3", "v1", "u3", "धन्यवाद", 0, 0, dt.datetime(2021, 1, 1)),
+        ("c4", "v1", "u4", "分かりやすい ok", 0, 0, dt.datetime(2021, 1, 1)),
+        ("c5", "v1", "u5", "ab да", 0, 0, dt.datetime(2021, 1, 1)),
+        ("c6", "v1", "u6", "😀 123", 0, 0, dt.datetime(2021, 1, 1)),
+        ("c7", "v2", "u7", None, 0, 0, dt.datetime(2021, 1, 1)),
+    ]
+    schema = "comment_id string, vid_id string, user_id string, comments string, like_count bigint, reply_count bigint, date timestamp"
+    got = {(r["vid_id"], r["script"]): (r["comments"], r["share"]) for r in comment_script_mix(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {
+        ("v1", "latin"): (2, 2 / 6),
+        ("v1", "cyrillic"): (1, 1 / 6),
+        ("v1", "devanagari"): (1, 1 / 6),
+        ("v1", "cjk"): (1, 1 / 6),
+        ("v1", "none"): (1, 1 / 6),
+        ("v2", "none"): (1, 1.0),
+    }
