@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope.llm.common import id_remainder, labelled_sample
+from channelscope.llm.decontamination import benchmark_overlap
 from channelscope.llm.html_text import main_text
+from channelscope.llm.near_duplicates import near_duplicates
+from channelscope.llm.neighbours import nearest_neighbours
+from channelscope.llm.ngram_model import score_documents
 from channelscope.llm.quality import fit_quality, quality_score
+from channelscope.llm.repeated_spans import repeated_spans
 from channelscope.llm.sentencepiece_bpe import PieceModel, round_trip
 from channelscope.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from channelscope.llm.warc import read_pages, write_pages
@@ -70,3 +75,44 @@ def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     sample = labelled_sample(documents, labels, "quality", id_remainder("doc_id", 3) != 1, SAMPLE_ROWS)
     return _scored(documents, id_remainder("doc_id", 3) == 1, quality_score(fit_quality(sample), F.col("text")))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, by its runs of four words."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), n_words=4, percent=80)
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of ten words that a benchmark item has too."""
+    documents, benchmark = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    return benchmark_overlap(documents, benchmark, length=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of every document lie in passages of 100 bytes that occur earlier, and a digest of the rest."""
+    return repeated_spans(read_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth embedding."""
+    return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("id") % 50 == 0, k=5)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document under a model of six sevenths of them; ``held_out`` marks the others."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = id_remainder("doc_id", 7) == 2
+    return score_documents(documents, ~held_out).withColumn("held_out", held_out)

@@ -188,6 +188,17 @@ def decoded(model: PieceModel, ids: Column) -> Column:
     return decode(ids)
 
 
+def tokenised(model: PieceModel, text: Column) -> Column:
+    """Per text: its ``ids`` with begin and end ids, and the ``text`` decoded from them."""
+
+    @F.pandas_udf("ids array<int>, text string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        ids = model.encode_batch(texts.fillna("").tolist())
+        return pd.DataFrame({"ids": [i.astype(np.int32) for i in ids], "text": [model.decode(i) for i in ids]})
+
+    return both(text)
+
+
 def round_trip(model: PieceModel, text: Column) -> Column:
     """Per text: number of ids, SHA-256 of the ids as 32-bit little-endian numbers, and of the decoded text."""
 

@@ -21,12 +21,12 @@ from typing import IO
 from urllib.parse import quote
 
 import pandas as pd
-import pyarrow.fs
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelscope.llm.common import new_folder, stored
+from channelscope.llm.files import filesystem_of
 
 DICTIONARY_MAGIC = 0x184D2A5D
 ZSTD_MAGIC = b"\x28\xb5\x2f\xfd"
@@ -159,12 +159,6 @@ def page_of_record(headers: dict[str, str], block: bytes) -> dict:
     }
 
 
-def _filesystem(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if uri.startswith("file:/") and not uri.startswith("file://"):
-        uri = "file://" + uri.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(uri)
-
-
 def _train(samples: list[bytes]) -> bytes:
     """A dictionary from the first records of an archive; none if they are too few to learn from."""
     try:
@@ -197,7 +191,7 @@ def write_pages(pages: DataFrame) -> DataFrame:
     )
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, root = _filesystem(folder)
+        filesystem, root = filesystem_of(folder)
         filesystem.create_dir(root, recursive=True)
         records = (
             build_record(p, u, bytes(h), None if pd.isna(r) else int(r))
@@ -251,7 +245,7 @@ def read_pages(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for uri in batch["archive"]:
-                filesystem, path = _filesystem(uri)
+                filesystem, path = filesystem_of(uri)
                 rows, size = [], 0
                 with filesystem.open_input_stream(path) as source:
                     for headers, block in read_archive(source):
