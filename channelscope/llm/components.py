@@ -17,7 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Passes grow with the logarithm of a component's size; a node of any
     degree is summed up before it is shuffled.
     """
-    links = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = stored(
+        edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
+    )
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
