@@ -92,10 +92,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -
                 keep.append(100 * both >= percent * (len(first) + len(second) - both))
             yield batch.loc[keep, ["a", "b"]]
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    needed = texts.join(ends, "doc_id", "left_semi")
-    joined = pairs.join(needed.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
-        needed.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"
+    joined = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
+        texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"
     )
     return joined.select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long")
 
@@ -224,9 +222,14 @@ def near_duplicates(documents: DataFrame, n_words: int = 5, percent: int = 80) -
         .agg(F.count("*").alias("shared_bands")),
         "candidates",
     )
-    # Each document is first compared with the candidate it shares most bands
+    # Only documents that share a band are read again. Each is first compared with the candidate it shares most bands
     # with; what that connects needs no further comparison.
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = stored(
+        documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
+            shared.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"
+        ),
+        "texts",
+    )
     sides = candidates.select("a", "b", F.explode(F.array("a", "b")).alias("id"), "shared_bands")
     best = sides.groupBy("id").agg(F.max(F.struct("shared_bands", "a", "b")).alias("p")).select("p.a", "p.b").distinct()
     links = connected_components(_confirmed(best, texts, n_words, percent))
