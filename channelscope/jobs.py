@@ -9,7 +9,6 @@ under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,9 +135,8 @@ def video_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def aggregate_metrics_page(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The aggregate page's formatted deviation grid; the tiles and funnel come from the same load."""
-    videos = _videos(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    return aggregate_page.aggregate_metrics_page(videos).deviation
+    """The aggregate page as shown: the text of every KPI tile and every cell of its two tables."""
+    return aggregate_page.page_cells(aggregate_page.aggregate_metrics_page(_videos(spark, tables_dir)))
 
 
 # Video page
@@ -169,7 +167,10 @@ def first_month_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def individual_video_page(spark: SparkSession, tables_dir: str, title: str | None = None) -> DataFrame:
-    """The video page for ``title``; by default the newest video's title, as the page opens."""
+    """The video page for ``title``; by default the newest video's title, as the page opens.
+
+    Returns the curves and writes the title's audience breakdown to ``audience`` in the job's folder.
+    """
     videos = _videos(spark, tables_dir)
     if title is None:
         first = _first_video(videos)
@@ -177,6 +178,7 @@ def individual_video_page(spark: SparkSession, tables_dir: str, title: str | Non
     page = video_page.individual_video_page(
         _daily(spark, tables_dir), videos, _audience(spark, tables_dir), _countries(spark, tables_dir), title
     )
+    page.audience.write.mode("overwrite").parquet(f"{job_dir(spark, 'individual_video_page', tables_dir)}/audience")
     return page.comparison
 
 

@@ -8,7 +8,6 @@ twice and fewer than k countries may be named.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,13 +37,8 @@ def rank_audience(audience: DataFrame, k: int | None = None, by: str = "video_ti
 
 
 def iso_countries(countries: DataFrame) -> DataFrame:
-    """Country names keyed by two-letter code, at most one row per code.
-
-    Only codes of two capital letters are kept, so the table has at most
-    26 * 26 rows whatever the input: small enough to broadcast to every task.
-    """
-    rows = countries.where(F.col("alpha_2").rlike("^[A-Z]{2}$")).groupBy("alpha_2").agg(F.min("name").alias("name"))
-    return F.broadcast(rows)
+    """Country names keyed by code, one row per code."""
+    return countries.where(F.col("alpha_2").isNotNull()).groupBy("alpha_2").agg(F.min("name").alias("name"))
 
 
 def with_country_name(df: DataFrame, countries: DataFrame, code: str = "country_code", name: str = "country_name") -> DataFrame:
@@ -66,9 +60,6 @@ def bucket_top_countries(audience: DataFrame, countries: DataFrame, k: int = 10)
     and known; otherwise ``Other``. Views are summed per code first, so the
     join with the top list sees one row per title, status and code.
     """
-    # Both the per-code sums and the top list read the audience: keep it once
-    # rather than cleaning it twice.
-    audience = audience.persist(StorageLevel.MEMORY_AND_DISK)
     per_code = audience.groupBy("video_title", "is_subscribed", "country_code").agg(F.sum("views").alias("views"))
     top = top_country_codes(audience, k).withColumn("_top", F.lit(True))
     named = with_country_name(per_code.join(top, ["video_title", "country_code"], "left"), countries)
@@ -83,10 +74,6 @@ def order_audience(df: DataFrame) -> DataFrame:
     """
     return global_position(
         df,
-        [
-            F.col("is_subscribed").asc_nulls_last(),
-            F.col("views").asc_nulls_last(),
-            F.col("country").asc_nulls_last(),
-            F.col("video_title").asc_nulls_last(),
-        ],
+        {"is_subscribed": "asc", "views": "asc"},
+        [F.col("country").asc_nulls_last(), F.col("video_title").asc_nulls_last()],
     )

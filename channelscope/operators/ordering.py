@@ -1,42 +1,29 @@
 """Positions in a global order without funnelling rows through one task.
 
 ``row_number()`` over an unpartitioned window moves every row into a single
-partition. Here the rows are range-partitioned and sorted by Spark, each
-partition counts its rows, and a row's position is the count of all earlier
-partitions plus its place within its own partition.
+partition. Here rows are numbered within each value of the leading sort
+columns, and the rows of all earlier values are added. Only the counts, one row
+per leading value, are summed in one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# monotonically_increasing_id() keeps the partition index above this bit.
-_PARTITION_SHIFT = 33
 
+def global_position(df: DataFrame, lead: dict[str, str], then: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add a 1-based position in the order of ``lead``, then ``then``; together a total order.
 
-def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based position in ``order``; ``order`` must be a total order.
-
-    The per-partition counts hold one row per partition, so broadcasting them
-    is bounded by the partition count, not by the data. The sorted rows are
-    persisted so that the counts and the rows come from one sort with one set
-    of range bounds; a lost block is recomputed through that same sort, and
-    with a total order it gets the same ids again.
+    ``lead`` maps the leading sort columns to ``asc`` or ``desc``; NULLs come last either way.
     """
-    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_rows = tagged.withColumn("_part", F.shiftright("_mid", _PARTITION_SHIFT)).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    )
-    local = F.col("_mid") - F.shiftleft(F.col("_part"), _PARTITION_SHIFT)
-    return (
-        sorted_rows.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + local + 1)
-        .drop("_mid", "_part", "_offset")
-    )
+    order = [F.col(c).desc_nulls_last() if way == "desc" else F.col(c).asc_nulls_last() for c, way in lead.items()]
+    counts = df.groupBy(*lead).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = F.sum("_rows").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(*[F.col(c).alias(f"_{c}") for c in lead], F.coalesce(earlier, F.lit(0)).alias("_offset"))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in lead])
+    numbered = df.withColumn("_local", F.row_number().over(Window.partitionBy(*lead).orderBy(*then)))
+    return numbered.join(offsets, same).select(*df.columns, (F.col("_offset") + F.col("_local")).alias(name))

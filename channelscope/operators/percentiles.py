@@ -3,40 +3,21 @@
 Exact percentiles interpolate linearly at rank p*(n-1) over the non-null
 values, as NumPy's default does. Values are first counted per
 (group, value), which spreads a hot group over many tasks and shrinks the
-data to one row per distinct value.
-
-Two exact strategies share those counts. While every group has at most
-``max_values`` distinct values, Spark's ``percentile`` finishes each group
-in one task holding its distinct values. Beyond that bound the counts are
-range-partitioned by (group, value) instead: each partition sums its counts
-in order, the partitions' totals give every value its global rank range,
-and the values at the wanted ranks are picked out, so no task ever holds a
-whole group. :func:`approx_percentiles` bounds memory with a sketch instead.
+data to one row per distinct value. Running counts over the sorted values
+then give every value its range of ranks, and the values at the wanted ranks
+are picked out. Sorting and running counts spill to disk, so no group has to
+fit in memory. :func:`approx_percentiles` avoids the sort with a sketch instead.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-
-from channelscope.session import materialize
-
-# Ship the per-partition running count with its code, so executors need not
-# have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _COUNT = "_n"
 
-# Above this many distinct values in one group, exact percentiles switch to
-# the range-partitioned strategy.
-MAX_VALUES_PER_GROUP = 1_000_000
-
 # Groups at most this large get exact percentiles even in the estimated
 # variant: a sketch answers with one of the values, and on a few values no
 # single value may lie close enough to an interpolated percentile.
@@ -52,128 +33,68 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str, weights: dict[s
     return df.groupBy(*keys, value).agg(*aggs)
 
 
-def widest_group(counts: DataFrame, keys: Sequence[str], value: str, weight: str = _COUNT) -> int:
-    """The largest number of distinct non-null values in one group (an action)."""
-    present = counts.where(F.col(value).isNotNull() & (F.col(weight) > 0))
-    row = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()
-    return int(row[0] or 0)
-
-
-def _interpolate(lo_value: Column, hi_value: Column, position: Column) -> Column:
-    lo, hi = F.floor(position), F.ceil(position)
-    return F.when(lo == hi, lo_value).otherwise((hi - position) * lo_value + (position - lo) * hi_value)
-
+def percentiles_of_counts(
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    outputs: dict[str, tuple[float, str]],
+    extra: Sequence[Column] = (),
+) -> DataFrame:
+    """One row per group with a percentile for each of ``outputs``: name to (share, count column).
 
-def _running_counts(keys: list[str], value: str, weight: str):
-    """Per sorted partition: the running count of each row within its group."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        last_key, last_total = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            running = pdf.groupby(keys, sort=False, dropna=False)[weight].cumsum().astype("int64")
-            first_key = tuple(pdf.iloc[0][k] for k in keys)
-            if last_key is not None and first_key == last_key:
-                same = pd.Series(True, index=pdf.index)
-                for k, v in zip(keys, first_key):
-                    same &= pdf[k].isna() if v is None or (isinstance(v, float) and pd.isna(v)) else pdf[k] == v
-                running = running + same.astype("int64") * last_total
-            last_key = tuple(pdf.iloc[-1][k] for k in keys)
-            last_total = int(running.iloc[-1])
-            out = pdf[keys + [value, weight]].copy()
-            out["_part"] = part
-            out["_local"] = running.to_numpy()
-            yield out
-
-    return run
-
-
-def ranked_percentiles(counts: DataFrame, keys: Sequence[str], value: str, outputs: dict[str, float], weight: str = _COUNT) -> DataFrame:
-    """Exact percentiles from (keys, value, weight) counts without gathering any group.
-
-    The running counts are materialised once (see
-    :func:`channelscope.session.materialize`), so partition ids and ranks
-    stay fixed however often later stages read them.
+    NULL values are skipped; a group without values has NULL percentiles.
+    ``extra`` holds more aggregates over the counts.
     """
-    keys = list(keys)
-    present = counts.where(F.col(value).isNotNull() & (F.col(weight) > 0)).select(*keys, value, weight)
-    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = present.repartitionByRange(partitions, *keys, value).sortWithinPartitions(*keys, value)
-    schema = StructType(
-        [f for f in present.schema.fields]
-        + [StructField("_part", IntegerType(), False), StructField("_local", LongType(), False)]
+    weights = list(dict.fromkeys(w for _, w in outputs.values()))
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy(F.col(value).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    present = counts
+    for w in weights:
+        present = present.withColumn(f"_p{w}", F.when(F.col(value).isNotNull(), F.col(w)).otherwise(0))
+    ranked = present.select(
+        "*",
+        *[F.sum(f"_p{w}").over(upto).alias(f"_upto{w}") for w in weights],
+        *[F.sum(f"_p{w}").over(group).alias(f"_total{w}") for w in weights],
     )
-    local = materialize(ranged.mapInPandas(_running_counts(keys, value, weight), schema), "percentile_ranks")
-
-    part_totals = local.groupBy("_part", *keys).agg(F.max("_local").alias("_pt"))
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_totals.select("_part", *keys, F.coalesce(F.sum("_pt").over(before), F.lit(0)).alias("_offset"))
-    totals = part_totals.groupBy(*keys).agg(F.sum("_pt").alias("_total"))
-
-    ranks = local.join(offsets, ["_part", *keys]).join(totals, keys)
-    last = F.col("_offset") + F.col("_local") - 1
-    first = last - F.col(weight) + 1
     picks = []
-    for name, p in outputs.items():
-        pos = F.lit(float(p)) * (F.col("_total") - 1)
-        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            picks.append(F.max(F.when((first <= rank) & (rank <= last), F.col(value).cast("double"))).alias(f"_{side}_{name}"))
-    chosen = ranks.groupBy(*keys).agg(F.first("_total").alias("_total"), *picks)
-    return chosen.select(
-        *keys,
+    for name, (p, w) in outputs.items():
+        position = F.lit(float(p)) * (F.col(f"_total{w}") - 1)
+        last = F.col(f"_upto{w}") - 1
+        first = last - F.col(f"_p{w}") + 1
+        for side, rank in (("lo", F.floor(position)), ("hi", F.ceil(position))):
+            here = F.when((first <= rank) & (rank <= last), F.col(value).cast("double"))
+            picks.append(F.max(here).alias(f"_{side}_{name}"))
+    grouped = ranked.groupBy(*keys).agg(*extra, *picks, *[F.max(f"_total{w}").alias(f"_total{w}") for w in weights])
+    inner = [c for c in grouped.columns if not c.startswith(("_lo_", "_hi_", "_total"))]
+    return grouped.select(
+        *inner,
         *[
-            _interpolate(F.col(f"_lo_{n}"), F.col(f"_hi_{n}"), F.lit(float(p)) * (F.col("_total") - 1)).alias(n)
-            for n, p in outputs.items()
+            _interpolate(F.col(f"_lo_{n}"), F.col(f"_hi_{n}"), F.lit(float(p)) * (F.col(f"_total{w}") - 1)).alias(n)
+            for n, (p, w) in outputs.items()
         ],
     )
 
 
+def _interpolate(lo_value: Column, hi_value: Column, position: Column) -> Column:
+    lo, hi = F.floor(position), F.ceil(position)
+    return F.when(lo == hi, lo_value).otherwise((hi - position) * lo_value + (position - lo) * hi_value)
+
+
 def exact_percentiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    outputs: dict[str, float],
-    mean: str | None = None,
-    max_values: int | None = MAX_VALUES_PER_GROUP,
+    df: DataFrame, keys: Sequence[str], value: str, outputs: dict[str, float], mean: str | None = None
 ) -> DataFrame:
     """One row per group: an exact percentile column per ``outputs`` entry.
 
     ``outputs`` maps output names to percentages in [0, 1]. NULL values are
     skipped; a group whose values are all NULL still appears, with NULL
-    percentiles. ``mean`` names an optional exact mean column. With
-    ``max_values`` set, the distinct values per group are counted first and
-    the range-partitioned strategy is used above that bound; ``None`` always
-    uses the in-task strategy and ``0`` always the range-partitioned one.
+    percentiles. ``mean`` names an optional exact mean column.
     """
-    keys = list(keys)
-    counts = value_counts(df, keys, value)
-    names = list(outputs)
-    weight = F.when(F.col(value).isNotNull(), F.col(_COUNT))
-    aggs = []
+    extra = []
     if mean is not None:
-        total = F.sum(F.col(value) * F.col(_COUNT))
-        aggs.append((total.cast("double") / F.sum(weight)).alias(mean))
-    if max_values is not None:
-        # The size check and the report share the counts: computed once, kept
-        # in memory or on local disk (recomputed from lineage if lost).
-        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-    if max_values is not None and widest_group(counts, keys, value) > max_values:
-        groups = counts.groupBy(*keys).agg(*(aggs or [F.count(F.lit(1)).alias("_rows")]))
-        ranked = ranked_percentiles(counts, keys, value, outputs)
-        joined = groups.join(ranked, keys, "left")
-        return joined.select(*keys, *([mean] if mean is not None else []), *names)
-    ps = F.array(*[F.lit(float(outputs[n])) for n in names])
-    aggs.insert(0, F.percentile(F.col(value).cast("double"), ps, weight).alias("_ps"))
-    grouped = counts.groupBy(*keys).agg(*aggs)
-    return grouped.select(
-        *keys,
-        *([mean] if mean is not None else []),
-        *[F.col("_ps")[i].alias(n) for i, n in enumerate(names)],
-    )
+        weight = F.when(F.col(value).isNotNull(), F.col(_COUNT))
+        extra.append((F.sum(F.col(value) * F.col(_COUNT)).cast("double") / F.sum(weight)).alias(mean))
+    wanted = {name: (p, _COUNT) for name, p in outputs.items()}
+    return percentiles_of_counts(value_counts(df, keys, value), keys, value, wanted, extra)
 
 
 def approx_percentiles(

@@ -51,17 +51,17 @@ class DailyStore:
             .parquet(self.log_path)
         )
 
-    def record_file(self, export_id: int, extracted_at) -> None:
-        """Note that an export file has been applied, so later runs skip it."""
-        df = self.spark.createDataFrame([(int(export_id), extracted_at)], "export_id bigint, extracted_at timestamp")
+    def record_file(self, export_id: int, content: str) -> None:
+        """Note that an export file with this content has been applied, so later runs skip it."""
+        df = self.spark.createDataFrame([(int(export_id), content)], "file bigint, content string")
         df.write.mode("overwrite").parquet(f"{self.ledger_path}/export_id={int(export_id)}")
 
     def applied_files(self) -> DataFrame:
-        """The export files applied so far: ``export_id, extracted_at``."""
+        """The export files applied so far: ``export_id`` and the digest of their ``content``."""
         try:
-            return self.spark.read.parquet(self.ledger_path).select("export_id", "extracted_at")
+            return self.spark.read.parquet(self.ledger_path).select(F.col("file").alias("export_id"), "content")
         except AnalysisException:
-            return self.spark.createDataFrame([], "export_id bigint, extracted_at timestamp")
+            return self.spark.createDataFrame([], "export_id bigint, content string")
 
     def _log(self) -> DataFrame | None:
         try:
@@ -69,12 +69,17 @@ class DailyStore:
         except AnalysisException:
             return None
 
-    def current(self) -> DataFrame:
-        """One row per (video, day): the latest extracted row over every applied batch."""
+    def current(self, exports: DataFrame | None = None) -> DataFrame:
+        """One row per (video, day): the latest extracted row over every applied batch.
+
+        With ``exports`` (a column ``export_id``), over the batches of those files only.
+        """
         log = self._log()
         if log is None:
             return self.spark.createDataFrame([], _empty_schema())
         kept = log.where(~F.col("quarantined")).select(*_DAILY)
+        if exports is not None:
+            kept = kept.join(exports.select("export_id"), "export_id", "left_semi").select(*_DAILY)
         return latest_per_key(kept)
 
     def quarantine(self) -> DataFrame:
@@ -84,9 +89,9 @@ class DailyStore:
             return self.spark.createDataFrame([], "export_id bigint, external_video_id string, video_title string, raw_date string, views bigint")
         return log.where(F.col("quarantined")).select("export_id", "external_video_id", "video_title", "raw_date", "views")
 
-    def compact(self) -> DataFrame:
+    def compact(self, exports: DataFrame | None = None) -> DataFrame:
         """Write the current table to ``<root>/current`` (replacing it) and return it."""
-        self.current().write.mode("overwrite").parquet(self.current_path)
+        self.current(exports).write.mode("overwrite").parquet(self.current_path)
         return self.spark.read.parquet(self.current_path)
 
 
@@ -99,19 +104,22 @@ def _empty_schema() -> str:
 def merge_export_files(spark: SparkSession, daily_performance: DataFrame, root: str) -> DataFrame:
     """Merge the daily export files one at a time, in extraction order, into the store.
 
-    Files already recorded as applied are skipped, so a rerun is a no-op and a
-    run stopped part-way resumes at the first unrecorded file. The list of
+    A file recorded with the same content is skipped, so a rerun is a no-op and a
+    run stopped part-way resumes at the first unrecorded file; a file that has
+    changed since is applied again, and one that is gone no longer counts. The list of
     files (one row per export file) is the only thing collected to the driver.
     """
     store = DailyStore(spark, root)
+    row = F.xxhash64(*[F.col(c) for c in daily_performance.columns]).cast("decimal(38,0)")
+    exports = daily_performance.groupBy("export_id").agg(
+        F.max("extracted_at").alias("extracted_at"), F.concat_ws(":", F.count(F.lit(1)), F.sum(row)).alias("content")
+    )
     files = (
-        daily_performance.groupBy("export_id")
-        .agg(F.max("extracted_at").alias("extracted_at"))
-        .join(store.applied_files().select("export_id"), "export_id", "left_anti")
+        exports.join(store.applied_files(), ["export_id", "content"], "left_anti")
         .orderBy("extracted_at", "export_id")
         .collect()
     )
     for f in files:
         store.apply(daily_performance.where(F.col("export_id") == f["export_id"]), batch_id=f["export_id"])
-        store.record_file(f["export_id"], f["extracted_at"])
-    return store.compact()
+        store.record_file(f["export_id"], f["content"])
+    return store.compact(exports)

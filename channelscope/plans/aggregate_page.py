@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections import namedtuple
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +23,7 @@ from channelscope.functions import (
     thumbnail_url,
 )
 from channelscope.operators.ordering import global_position
-from channelscope.operators.percentiles import (
-    MAX_VALUES_PER_GROUP,
-    approx_percentiles,
-    ranked_percentiles,
-    value_counts,
-    widest_group,
-)
+from channelscope.operators.percentiles import approx_percentiles, percentiles_of_counts, value_counts
 from channelscope.operators.windows import publish_anchor, with_window_flags
 from channelscope.schema import HEADLINE_METRICS, VIDEO_NUMERIC_COLUMNS
 
@@ -92,17 +85,9 @@ def window_medians(
     long = metrics_long(with_window_flags(videos, months), metrics, keep=flags)
     if exact:
         weights = {f"_w{m}": F.col(flag) & F.col("value").isNotNull() for m, flag in zip(months, flags)}
-        counts = value_counts(long, ["metric"], "value", weights).persist(StorageLevel.MEMORY_AND_DISK)
-        widest = max(widest_group(counts, ["metric"], "value", f"_w{m}") for m in months)
-        if widest <= MAX_VALUES_PER_GROUP:
-            medians = counts.groupBy("metric").agg(
-                *[F.percentile("value", F.lit(0.5), F.col(f"_w{m}")).alias(f"median_{m}_months") for m in months]
-            )
-        else:
-            medians = None
-            for m in months:
-                med = ranked_percentiles(counts, ["metric"], "value", {f"median_{m}_months": 0.5}, weight=f"_w{m}")
-                medians = med if medians is None else medians.join(med, "metric", "full")
+        counts = value_counts(long, ["metric"], "value", weights)
+        wanted = {f"median_{m}_months": (0.5, f"_w{m}") for m in months}
+        medians = percentiles_of_counts(counts, ["metric"], "value", wanted)
     else:
         medians = None
         for m, flag in zip(months, flags):
@@ -224,7 +209,7 @@ def video_performance(videos: DataFrame) -> DataFrame:
 def video_catalog(videos: DataFrame) -> DataFrame:
     """Every video newest first with its 1-based position; repeated titles kept."""
     rows = videos.select("video", "video_title", "video_publish_time")
-    return global_position(rows, [F.col("video_publish_time").desc_nulls_last(), F.col("video").asc_nulls_last()])
+    return global_position(rows, {"video_publish_time": "desc"}, [F.col("video").asc_nulls_last()])
 
 
 def with_display_labels(df: DataFrame) -> DataFrame:
@@ -247,8 +232,7 @@ def aggregate_metrics_page(videos: DataFrame) -> AggregatePage:
 
     ``kpis`` are the ten tiles, ``deviation`` the formatted grid and
     ``funnel`` the labelled funnel table. The medians are aggregated once for
-    the tiles and the grid; callers that build all three should persist
-    ``videos`` first so the export is read and cleaned once.
+    the tiles and the grid.
     """
     medians = headline_medians(videos)
     return AggregatePage(
@@ -258,6 +242,23 @@ def aggregate_metrics_page(videos: DataFrame) -> AggregatePage:
     )
 
 
+def page_cells(page: AggregatePage) -> DataFrame:
+    """The whole page as one table: ``section``, ``item`` (a metric or a video title), ``label`` and the ``text`` shown."""
+
+    def cells(df: DataFrame, section: str, item: str) -> DataFrame:
+        shown = [c for c in df.columns if c != item]
+        texts = df.select(F.col(item).alias("item"), *[F.col(f"`{c}`").cast("string").alias(c) for c in shown])
+        return texts.unpivot("item", shown, "label", "text").select(F.lit(section).alias("section"), "item", "label", "text")
+
+    title = display_label_text("video_title")
+    tiles = page.kpis.select("label", "value", "delta_pct").withColumnRenamed("label", "metric")
+    return (
+        cells(tiles, "kpi", "metric")
+        .unionByName(cells(page.deviation, "deviation", title))
+        .unionByName(cells(page.funnel, "funnel", title))
+    )
+
+
 __all__ = [
     "AggregatePage",
     "aggregate_metrics_page",
@@ -267,6 +268,7 @@ __all__ = [
     "latest_publish_date",
     "median_deviation_all_metrics",
     "metrics_long",
+    "page_cells",
     "recent_videos",
     "relative_to_median",
     "trailing_metric_medians",

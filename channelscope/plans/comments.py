@@ -31,27 +31,29 @@ def comments_for_video(comments: DataFrame, video_id: str) -> DataFrame:
     rows = comments.where(F.col("vid_id") == video_id).select(
         "comment_id", "user_id", "comments", "like_count", "reply_count", "date"
     )
-    return global_position(rows, [F.col("date").desc_nulls_last(), F.col("comment_id").asc_nulls_last()])
+    by_day = rows.withColumn("_day", F.to_date("date"))
+    order = [F.col("date").desc_nulls_last(), F.col("comment_id").asc_nulls_last()]
+    return global_position(by_day, {"_day": "desc"}, order).drop("_day")
 
 
 def comment_activity_by_age(comments: DataFrame, videos: DataFrame, days: int = 30) -> DataFrame:
     """Comments per video and day since publishing (ages 0-30), with running totals.
 
     A comment's day is its UTC calendar date. Comments are counted per
-    (video, age) before anything is shuffled by video, so a viral video's
-    comments reduce to at most 31 rows; the running total then works on
-    those rows.
+    (video, day) before they meet the videos, so a viral video's comments
+    reduce to one row per day; the running total then works on at most 31 rows.
     """
     dated = comments.where(F.col("vid_id").isNotNull()).select(
         "vid_id", F.to_date(F.to_utc_timestamp(F.col("date"), F.current_timezone())).alias("_day")
     )
+    counted = dated.groupBy("vid_id", "_day").agg(F.count(F.lit(1)).alias("_comments"))
     pub = videos.select(F.col("video"), F.col("video_publish_time"))
-    joined = dated.join(pub, dated["vid_id"] == pub["video"], "inner")
+    joined = counted.join(pub, counted["vid_id"] == pub["video"], "inner")
     age = F.datediff(F.col("_day"), F.col("video_publish_time"))
     per_day = (
         joined.where(age.between(0, days))
         .groupBy("video", age.cast("int").alias("days_published"))
-        .agg(F.count(F.lit(1)).alias("comments"))
+        .agg(F.sum("_comments").alias("comments"))
     )
     w = Window.partitionBy("video").orderBy("days_published").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_day.withColumn("cum_comments", F.sum("comments").over(w))

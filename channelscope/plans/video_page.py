@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections import namedtuple
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,12 +59,8 @@ def _comparison(aged_curves: DataFrame, bands: DataFrame) -> DataFrame:
 
 
 def _first_month(daily: DataFrame, videos: DataFrame, cohort_months: int) -> DataFrame:
-    """Aged daily rows of ages 0-30, kept once for both the bands and the curves.
-
-    At most 31 rows per video, a small slice of the daily table.
-    """
-    aged = with_age(daily, videos, cohort_months)
-    return aged.where(F.col("in_first_month")).persist(StorageLevel.MEMORY_AND_DISK)
+    """Aged daily rows of ages 0-30, from which both the bands and the curves are made."""
+    return with_age(daily, videos, cohort_months).where(F.col("in_first_month"))
 
 
 def view_comparison(daily: DataFrame, videos: DataFrame, cohort_months: int = 12, bands: DataFrame | None = None) -> DataFrame:

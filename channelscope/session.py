@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for; callers with their own session keep theirs.
 # Shuffles start wide and adaptive execution merges them to about 128 MB per
@@ -40,13 +39,11 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for job state.
 
     This is the session's checkpoint directory (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``); without one, the session's table
-    warehouse, which the cluster also shares.
+    ``SparkContext.setCheckpointDir``). A session that runs on one machine may
+    leave it unset and then uses its table warehouse.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
+    root = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
         root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
@@ -55,20 +52,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def materialize(df: DataFrame, job: str) -> DataFrame:
-    """Cut ``df``'s lineage: a reliable checkpoint, or a table written under the shared folder.
-
-    Later reads then see exactly the rows computed once, however often they
-    are read and whichever executors are lost.
-    """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = f"{job_dir(spark, job)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     """A folder under the shared root for ``job``, one per input location."""
     path = f"{shared_root(spark)}/channelscope/{job}"

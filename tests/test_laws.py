@@ -113,29 +113,6 @@ def test_kpi_estimates_within_bounds(spark, tables, cleaned):
             assert lo - 1e-9 <= row[col] <= hi + 1e-9
 
 
-def test_ranked_percentiles_equal_in_task_percentiles(spark, cleaned):
-    from channelscope.operators.percentiles import exact_percentiles
-
-    videos, daily, _, _ = cleaned
-    aged = video_page.daily_with_age(daily, videos).where("in_first_month")
-    outs = {"p0": 0.0, "p20": 0.2, "p50": 0.5, "p80": 0.8, "p100": 1.0}
-    in_task = exact_percentiles(aged, ["days_published"], "views", outs, mean="m", max_values=None)
-    ranged = exact_percentiles(aged, ["days_published"], "views", outs, mean="m", max_values=0)
-    assert sorted(in_task.collect()) == sorted(ranged.collect())
-    ratios = aggregate_page.metrics_long(videos).where("metric = 'engagement_ratio'")
-    a = exact_percentiles(ratios, ["metric"], "value", {"m": 0.5}, max_values=None).collect()
-    b = exact_percentiles(ratios, ["metric"], "value", {"m": 0.5}, max_values=0).collect()
-    assert a == b
-
-
-def test_window_medians_same_with_either_strategy(cleaned, monkeypatch):
-    videos, _, _, _ = cleaned
-    in_task = sorted(aggregate_page.trailing_metric_medians(videos).collect())
-    monkeypatch.setattr(aggregate_page, "MAX_VALUES_PER_GROUP", -1)
-    ranged = sorted(aggregate_page.trailing_metric_medians(videos).collect())
-    assert in_task == ranged
-
-
 def test_global_position_equals_row_number(spark):
     from pyspark.sql import Window
 
@@ -146,13 +123,13 @@ def test_global_position_equals_row_number(spark):
         (F.col("id") * 7919 % 97).alias("day"), F.col("id").cast("string").alias("key")
     )
     order = [F.col("day").desc(), F.col("key").asc()]
-    got = global_position(rows, order).select("day", "key", "position")
+    got = global_position(rows, {"day": "desc"}, order[1:]).select("day", "key", "position")
     want = rows.select("day", "key", F.row_number().over(Window.orderBy(*order)).alias("position"))
     assert got.exceptAll(want).count() == 0 and got.count() == 60000
     assert got.agg(F.min("position"), F.max("position"), F.countDistinct("position")).first() == (1, 60000, 60000)
 
 
-def test_ranked_percentiles_with_a_hot_group_match_numpy(spark):
+def test_percentiles_with_a_hot_group_match_numpy(spark):
     from channelscope.operators.percentiles import exact_percentiles
 
     # One group holds most rows, so its values span many range partitions.
@@ -162,7 +139,7 @@ def test_ranked_percentiles_with_a_hot_group_match_numpy(spark):
         (F.col("id") * 2654435761 % 1000).cast("double").alias("v"),
     )
     outs = {"p20": 0.2, "p50": 0.5, "p80": 0.8, "p99": 0.99}
-    got = {r["g"]: r for r in exact_percentiles(rows, ["g"], "v", outs, max_values=0).collect()}
+    got = {r["g"]: r for r in exact_percentiles(rows, ["g"], "v", outs).collect()}
     local = rows.toPandas()
     for g, part in local.groupby("g"):
         for name, p in outs.items():
