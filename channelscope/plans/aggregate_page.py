@@ -243,19 +243,19 @@ def aggregate_metrics_page(videos: DataFrame) -> AggregatePage:
 
 
 def page_cells(page: AggregatePage) -> DataFrame:
-    """The whole page as one table: ``section``, ``item`` (a metric or a video title), ``label`` and the ``text`` shown."""
+    """The whole page as one table: ``section``, ``item`` (its row's first cell: a metric, video title or thumbnail), ``label`` and the ``text`` shown."""
 
-    def cells(df: DataFrame, section: str, item: str) -> DataFrame:
-        shown = [c for c in df.columns if c != item]
-        texts = df.select(F.col(item).alias("item"), *[F.col(f"`{c}`").cast("string").alias(c) for c in shown])
-        return texts.unpivot("item", shown, "label", "text").select(F.lit(section).alias("section"), "item", "label", "text")
+    def cells(df: DataFrame, section: str) -> DataFrame:
+        # Labels may hold dots, so columns are named in back quotes.
+        item, *shown = [f"`{c}`" for c in df.columns]
+        texts = df.select(F.col(item).alias("item"), *[F.col(c).cast("string").alias(c.strip("`")) for c in shown])
+        long = texts.unpivot("item", shown, "_label", "text")
+        return long.select(F.lit(section).alias("section"), "item", F.col("_label").alias("label"), "text")
 
-    title = display_label_text("video_title")
-    tiles = page.kpis.select("label", "value", "delta_pct").withColumnRenamed("label", "metric")
     return (
-        cells(tiles, "kpi", "metric")
-        .unionByName(cells(page.deviation, "deviation", title))
-        .unionByName(cells(page.funnel, "funnel", title))
+        cells(page.kpis.select(F.col("label").alias("metric"), "value", "delta_pct"), "kpi")
+        .unionByName(cells(page.deviation, "deviation"))
+        .unionByName(cells(page.funnel, "funnel"))
     )
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from channelscope.plans import aggregate_page, audience, video_page
 from channelscope.sources import clean_audience, clean_videos, current_daily, videos_quarantine
@@ -148,3 +149,9 @@ def test_comment_script_mix(spark):
         ("v1", "none"): (1, 1 / 6),
         ("v2", "none"): (1, 1.0),
     }
+
+
+def test_page_cells_hold_all_three_parts(videos):
+    page = aggregate_page.page_cells(aggregate_page.aggregate_metrics_page(videos))
+    parts = {r["section"]: r["n"] for r in page.groupBy("section").agg(F.count("*").alias("n")).collect()}
+    assert parts["kpi"] == 20 and set(parts) == {"kpi", "deviation", "funnel"}
