@@ -188,17 +188,13 @@ def near_duplicates(documents: DataFrame, n_words: int = 5, percent: int = 80) -
     repeat a ``doc_id`` all get the same component.
     """
     sketches = _sketches(documents, n_words)
-    classes = (
-        sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
-    )
-    firsts = sketches.join(classes, (sketches["doc_id"] == classes["first_id"]) & (sketches["set_hash"] == classes["set_hash"]))
-    members = firsts.select(F.explode("bands").alias("band"), F.col("first_id").alias("id"), F.col("n_shingles").alias("n"))
-    sizes = members.groupBy("band").agg(
-        F.count("*").alias("members"),
-        F.array_distinct(
-            F.array(F.min(F.struct("id", "n")), F.max(F.struct("id", "n")), F.min_by(F.struct("id", "n"), F.hash("id")))
-        ).alias("leaders"),
+    with_set = sketches.where("n_shingles > 0 and doc_id is not null")
+    classes = with_set.groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
+    firsts = with_set.groupBy("set_hash").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
+    members = firsts.select(
+        F.explode("first.bands").alias("band"), F.col("first.doc_id").alias("id"), F.col("first.n_shingles").alias("n")
     )
+    sizes = members.groupBy("band").agg(F.count("*").alias("members"))
     shared = stored(members.join(sizes.where("members > 1"), "band"), "bands")
 
     def alike(a: str, b: str) -> object:
@@ -210,7 +206,12 @@ def near_duplicates(documents: DataFrame, n_words: int = 5, percent: int = 80) -
 
     small = shared.where(F.col("members") <= SMALL_BAND).select("band", "id", "n")
     other = small.select("band", F.col("id").alias("id2"), F.col("n").alias("n2"))
-    led = shared.where(F.col("members") > SMALL_BAND).select("id", "n", F.explode("leaders").alias("leader"))
+    large = shared.where(F.col("members") > SMALL_BAND).select("band", "id", "n")
+    member = F.struct("id", "n")
+    leaders = large.groupBy("band").agg(
+        F.array_distinct(F.array(F.min(member), F.max(member), F.min_by(member, F.hash("id")))).alias("leaders")
+    )
+    led = large.join(leaders, "band").select("id", "n", F.explode("leaders").alias("leader"))
     candidates = stored(
         small.join(other, "band")
         .where((F.col("id") < F.col("id2")) & alike("n", "n2"))
@@ -243,9 +244,8 @@ def near_duplicates(documents: DataFrame, n_words: int = 5, percent: int = 80) -
         .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
         .select("a", "b")
     )
-    large = shared.where(F.col("members") > SMALL_BAND).select("band", "id")
     more = _confirmed(apart, texts, n_words, percent).unionByName(
-        _links_of_outsiders(large, links, texts, n_words, percent)
+        _links_of_outsiders(large.select("band", "id"), links, texts, n_words, percent)
     )
     links = connected_components(
         more.unionByName(links.select(F.col("node").alias("a"), F.col("component").alias("b")))
