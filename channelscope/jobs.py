@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from channelscope.operators.audience import order_audience
+from channelscope.operators.lifecycle import order_by_age
 from channelscope.operators.store import merge_export_files
 from channelscope.plans import aggregate_page, audience, comments, quality, refresh, video_page
+from channelscope.schema import select_numeric
 from channelscope.session import job_dir
 from channelscope.sources import (
     ChannelTables,
@@ -57,6 +60,12 @@ def _first_video(videos: DataFrame) -> Row | None:
 # Ingest
 
 
+def numeric_video_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numeric columns of every cleaned video, beside its id."""
+    videos = _videos(spark, tables_dir)
+    return videos.select("video", *select_numeric(videos).columns)
+
+
 def videos_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed, validated per-video rows with duration and engagement ratios."""
     return _videos(spark, tables_dir)
@@ -186,6 +195,16 @@ def audience_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return video_page.audience_breakdown(_audience(spark, tables_dir), _countries(spark, tables_dir))
 
 
+def audience_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audience breakdown with each row's position in its chart: by subscriber status, then views."""
+    return order_audience(audience_breakdown(spark, tables_dir))
+
+
+def view_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every video's points of its first-month curve, numbered by age."""
+    return order_by_age(view_comparison(spark, tables_dir))
+
+
 # Audience
 
 

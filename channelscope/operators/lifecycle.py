@@ -64,9 +64,10 @@ def view_bands(aged: DataFrame, exact: bool = True, accuracy: int = 10000) -> Da
     if exact:
         stats = exact_percentiles(cohort, ["days_published"], "views", BAND_PERCENTILES, mean="mean_views")
     else:
-        stats = approx_percentiles(
-            cohort, ["days_published"], "views", BAND_PERCENTILES, mean="mean_views", accuracy=accuracy
-        )
+        views = F.col("views")
+        mean = (F.sum(views).cast("double") / F.count(views)).alias("mean_views")
+        wanted = {name: (p, views) for name, p in BAND_PERCENTILES.items()}
+        stats = approx_percentiles(cohort, ["days_published"], wanted, [mean], accuracy)
     return _cumulate_bands(stats).select(
         F.col("days_published").cast("int").alias("days_published"),
         "mean_views",

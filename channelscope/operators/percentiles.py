@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 
 _COUNT = "_n"
 
-# Groups at most this large get exact percentiles even in the estimated
-# variant: a sketch answers with one of the values, and on a few values no
-# single value may lie close enough to an interpolated percentile.
-EXACT_GROUP_LIMIT = 1000
+# Steps of the evenly spaced quantiles that a sketch is asked for.
+_STEPS = 500
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str, weights: dict[str, Column] | None = None) -> DataFrame:
@@ -100,34 +98,32 @@ def exact_percentiles(
 def approx_percentiles(
     df: DataFrame,
     keys: Sequence[str],
-    value: str,
-    outputs: dict[str, float],
-    mean: str | None = None,
+    outputs: dict[str, tuple[float, Column]],
+    extra: Sequence[Column] = (),
     accuracy: int = 10000,
-    exact_limit: int = EXACT_GROUP_LIMIT,
 ) -> DataFrame:
-    """Like :func:`exact_percentiles`, with a sketch for groups over ``exact_limit`` values.
+    """One row per group: an estimated percentile column per ``outputs`` entry, after the ``extra`` aggregates.
 
-    Large groups use ``percentile_approx`` with the given accuracy (rank
-    error at most n/accuracy) and bounded memory; small groups stay exact.
+    ``outputs`` maps output names to a percentage in [0, 1] and the values it is taken of;
+    NULL values are skipped. One sketch of bounded size gives evenly spaced
+    quantiles of a group, and the two next to the wanted rank are interpolated.
     """
-    sizes = df.groupBy(*keys).agg(F.count(value).alias("_size"))
-    sized = df.join(sizes, list(keys), "left")
-    small = F.col("_size") <= exact_limit
-    names = list(outputs)
-    ps = F.array(*[F.lit(float(outputs[n])) for n in names])
-    v = F.col(value).cast("double")
-    aggs = [
-        F.first("_size").alias("_size"),
-        F.percentile(F.when(small, v), ps).alias("_exact"),
-        F.percentile_approx(F.when(~small, v), ps, accuracy).alias("_approx"),
-    ]
-    if mean is not None:
-        aggs.append((F.sum(F.col(value)).cast("double") / F.count(F.col(value))).alias(mean))
-    grouped = sized.groupBy(*keys).agg(*aggs)
-    pick = F.when(F.col("_size") <= exact_limit, F.col("_exact")).otherwise(F.col("_approx"))
-    return grouped.select(
-        *keys,
-        *([mean] if mean is not None else []),
-        *[pick[i].cast("double").alias(n) for i, n in enumerate(names)],
-    )
+    steps = [i / _STEPS for i in range(_STEPS + 1)]
+    aggs = []
+    for name, (_, values) in outputs.items():
+        aggs.append(F.percentile_approx(values.cast("double"), steps, accuracy).alias(f"_sketch_{name}"))
+        aggs.append(F.count(values).alias(f"_size_{name}"))
+    grouped = df.groupBy(*keys).agg(*extra, *aggs)
+
+    def estimate(name: str, p: float) -> Column:
+        size = F.col(f"_size_{name}")
+        position = F.lit(float(p)) * (size - 1)
+
+        def at(rank: Column) -> Column:
+            step = F.round(_STEPS * F.try_divide(rank + F.lit(0.5), size)).cast("int")
+            return F.get(F.col(f"_sketch_{name}"), step)
+
+        return _interpolate(at(F.floor(position)), at(F.ceil(position)), position).alias(name)
+
+    inner = [c for c in grouped.columns if not c.startswith(("_sketch_", "_size_"))]
+    return grouped.select(*inner, *[estimate(n, p) for n, (p, _) in outputs.items()])

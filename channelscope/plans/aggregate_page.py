@@ -78,7 +78,7 @@ def window_medians(
     Infinity counts as a value; NULLs are skipped; a window without values
     gives NULL. The exact medians count each distinct value once per metric,
     with one weight per window, so all windows share one aggregation; the
-    estimated ones use a quantile sketch for large windows.
+    estimated ones use one quantile sketch per window.
     """
     months = tuple(dict.fromkeys(months))
     flags = [f"in_{m}_months" for m in months]
@@ -89,11 +89,8 @@ def window_medians(
         wanted = {f"median_{m}_months": (0.5, f"_w{m}") for m in months}
         medians = percentiles_of_counts(counts, ["metric"], "value", wanted)
     else:
-        medians = None
-        for m, flag in zip(months, flags):
-            part = long.where(F.col(flag)).select("metric", "value")
-            med = approx_percentiles(part, ["metric"], "value", {f"median_{m}_months": 0.5}, accuracy=accuracy)
-            medians = med if medians is None else medians.join(med, "metric", "full")
+        wanted = {f"median_{m}_months": (0.5, F.when(F.col(flag), F.col("value"))) for m, flag in zip(months, flags)}
+        medians = approx_percentiles(long, ["metric"], wanted, accuracy=accuracy)
     names = F.array(*[F.lit(x) for x in metrics])
     every_metric = videos.sparkSession.range(1).select(F.explode(names).alias("metric"))
     return every_metric.join(F.broadcast(medians), "metric", "left")
