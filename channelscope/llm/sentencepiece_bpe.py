@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 # Cuts kept per Python worker, about 200 bytes each, and the longest that is kept.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 250_000
 _LONGEST_REMEMBERED = 64
 
 
