@@ -40,7 +40,7 @@ _LAST_ID = (1 << 63) - 1
 
 # Suffixes or windows of one batch that go to one part: places and fingerprints as packed numbers.
 _PACKED = "part long, doc binary, pos binary, size binary, key binary, content binary"
-_TYPES = {"doc": np.int64, "pos": np.int64, "size": np.uint8, "key": np.uint64, "content": np.uint32}
+_TYPES = {"doc": np.int64, "pos": np.int64, "size": np.uint8, "key": np.uint64, "content": np.uint64}
 
 
 def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -225,7 +225,7 @@ def _suffixes(documents: DataFrame, parts: int) -> DataFrame:
             for data, valid, starts, origin in _buffers(batch["doc_id"], [t.encode() for t in batch["text"]]):
                 first, count, key, content = window_runs(data, valid)
                 doc, pos = _places(first, starts, origin)
-                entries.append({"doc": doc, "pos": pos, "size": count, "key": key, "content": content >> np.uint64(32)})
+                entries.append({"doc": doc, "pos": pos, "size": count, "key": key, "content": content})
                 entries[-1] = {n: entries[-1][n].astype(t) for n, t in _TYPES.items()}
                 size += len(first)
                 if size >= _FLUSH:
@@ -279,7 +279,7 @@ def repeated_spans(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
                         "pos": pos + offset,
                         "size": np.ones(len(pos), np.uint8),
                         "key": whole[start + pos],
-                        "content": np.zeros(len(pos), np.uint32),
+                        "content": np.zeros(len(pos), np.uint64),
                     }
                 )
         return _flushed(entries, buckets)

@@ -69,6 +69,17 @@ def test_repeated_spans(documents, empty):
     assert repeated_spans(empty).count() == 0
 
 
+def test_different_texts_around_one_string_stay(spark):
+    # Random letters made up for the test. Half of the bits of the two texts' fingerprints agree.
+    common = "xlhhqjsszuwzjbnidbmdtcznaqjoisfl"
+    texts = [
+        f"rqekevkileiolvqwepxwvcjthmkbxwnlkv{common}itmqmzndmhrwgtqupqiqwcmikrnxsdqpvw",
+        f"ijtuiosguqwrdohyveoqmlkozqtfghvytw{common}qlzdbhfqxmeeclwjdyrarhzvhwctcvpdux",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: bytes(r["kept"]).decode() for r in repeated_spans(rows).collect()} == dict(enumerate(texts))
+
+
 def test_benchmark_overlap(spark, documents, texts, empty):
     items = spark.createDataFrame(
         [(1, " ".join(texts[0].split()[5:25])), (2, "One"), (3, None), (4, "!"), (5, "not in there")], "item_id long, text string"
