@@ -31,7 +31,7 @@ LEAST_PAIR_COUNT = 2
 # The token after the last word. It is also what stands before the first one. No word holds a line break.
 END = word_hashes("x")[0] ^ np.uint64(0x5DEECE66D)
 _SUCCESSOR_BITS = np.uint64(40)
-_STEPS = 4096  # 16-bit steps per power of e
+_STEPS = 2048  # 16-bit steps per power of e, down to e**-32
 
 _REQUEST = "part long, bucket long, words binary, counts binary, fanout binary, successors binary, pair_counts binary"
 _ANSWER = "bucket long, part long, counts binary, backoff binary, pairs binary, tokens long, known_words long"
@@ -100,7 +100,8 @@ def build_trie(words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_co
     followed = np.bincount(context, weights=pair_counts, minlength=len(words))
     keep = pair_counts >= LEAST_PAIR_COUNT
     share = (pair_counts[keep] - DISCOUNT) / followed[context[keep]]
-    left = 1 - np.bincount(context[keep], weights=share, minlength=len(words))
+    taken = np.bincount(context[keep], weights=pair_counts[keep] - DISCOUNT, minlength=len(words))
+    left = np.where(followed > 0, (followed - taken) / np.maximum(followed, 1), 1.0)
     fanout = np.bincount(context[keep], minlength=len(words))
     return packed(
         {
@@ -108,7 +109,7 @@ def build_trie(words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_co
             "totals": EliasFano.of(np.append(0, np.cumsum(counts))),
             "pointers": EliasFano.of(np.append(0, np.cumsum(fanout))),
             "successors": EliasFano.of(pairs[keep]),
-            "backoff": _quantised(np.maximum(left, 1e-6)),
+            "backoff": _quantised(left),
             "shares": _quantised(share),
         }
     )

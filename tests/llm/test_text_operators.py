@@ -11,6 +11,7 @@ import pytest
 
 from channelscope.llm.elias_fano import EliasFano, packed, unpacked
 from channelscope.llm.html_text import extract_text
+from channelscope.llm.ngram_model import _restored, build_trie, look_up
 from channelscope.llm.quality import fit_linear_svm, word_shape
 from channelscope.llm.sentencepiece_bpe import PieceModel
 from channelscope.llm.toxicity import ToxicityModel, fold
@@ -58,6 +59,15 @@ def test_hinge_loss_separates():
     assert word_shape("Word,%%") == "Aa,%"
 
 
+def test_rare_pairs_after_a_very_frequent_word():
+    words, counts = np.array([5], np.uint64), np.array([300_000_000])
+    successors, seen = np.array([7, 8], np.uint64), np.array([2, 299_999_998])
+    trie = unpacked(build_trie(words, counts, successors, seen))
+    _, backoff, shares = look_up(trie, words, np.array([2]), successors)
+    assert _restored(shares) == pytest.approx((seen - 0.75) / 3e8, rel=1e-3)
+    assert _restored(backoff) == pytest.approx([1.5 / 3e8], rel=1e-3)
+
+
 def test_archive_round_trip_and_damage():
     records = [build_record(i, None if i % 3 else f"http://a/{i}\n", b"page %d" % i * i, None) for i in range(50)]
     records.append(build_record(99, "http://b", b"page 1", 1))
