@@ -50,7 +50,7 @@ def passages(items: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
 
 
 def anchors(index: DataFrame, runs: DataFrame, count: int = ANCHORS) -> DataFrame:
-    """The ``count`` rarest words of each run: ``passage``, ``term``, ``offset``, and how many ``anchors`` the run has.
+    """The ``count`` rarest words of each run: ``passage``, ``term``, ``offset``, ``rank`` from 1, and how many ``anchors`` the run has.
 
     Runs with a word that no document has are left out.
     """
@@ -62,7 +62,7 @@ def anchors(index: DataFrame, runs: DataFrame, count: int = ANCHORS) -> DataFram
         .where("present = n")
         .withColumn("rank", F.row_number().over(by_run.orderBy("frequency", "offset")))
         .where(F.col("rank") <= count)
-        .select("passage", "term", "offset", F.least("n", F.lit(count)).alias("anchors"))
+        .select("passage", "term", "offset", "rank", F.least("n", F.lit(count)).alias("anchors"))
     )
 
 
@@ -71,10 +71,11 @@ def phrase_matches(documents: DataFrame, index: DataFrame, runs: DataFrame) -> D
     chosen = stored(anchors(index, runs), "anchors")
     starts = (
         index.join(chosen, "term")
-        .select("doc_id", "passage", (F.col("position") - F.col("offset")).alias("start"), "anchors")
+        .select("doc_id", "passage", (F.col("position") - F.col("offset")).alias("start"), "rank", "anchors")
         .where("start >= 0")
         .groupBy("doc_id", "passage", "start", "anchors")
-        .agg(F.count("*").alias("met"))
+        # One bit per anchor: a repeated document lists each posting more than once.
+        .agg(F.expr("bit_count(bit_or(shiftleft(1L, rank)))").alias("met"))
         .where("met = anchors")
     )
     candidates = stored(starts.select("doc_id", "passage", "start"), "starts")

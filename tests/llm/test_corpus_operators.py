@@ -93,6 +93,14 @@ def test_benchmark_overlap(spark, documents, texts, empty):
     assert 0 in {r["doc_id"] for r in proximity_matches(index, runs, span=10).collect()}
 
 
+def test_benchmark_overlap_of_repeated_rows(spark):
+    passage = "a b c d e f g h i j"
+    rows = spark.createDataFrame([(1, f"x {passage} y")] * 2 + [(2, passage), (3, "a b c")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    got = sorted((r["doc_id"], r["n_hit"]) for r in benchmark_overlap(rows, items).collect())
+    assert got == [(1, 10), (1, 10), (2, 10), (3, 0)]
+
+
 def test_probabilities_of_texts(documents, empty):
     got = {r["doc_id"]: r for r in score_documents(documents, F.col("doc_id") % 4 != 1).collect()}
     assert len(got) == documents.count()
