@@ -2,6 +2,8 @@
 
 The page is parsed into a tree. Scripts, menus, sidebars, notices, adverts,
 forms and reader comments are cut off by what their tags and class names say.
+Class names also describe layouts (``no-sidebar``), so they do not count for
+elements around the article or most of the page's text.
 Every remaining node gets a density: its characters per tag, lowered by the
 share of them that sits in links. The subtree whose children's densities add
 up to the most is the core of the article; it grows to those ancestors below
@@ -14,6 +16,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import Column
@@ -45,6 +48,7 @@ BOILERPLATE_NAMES = frozenset(
     " disqus respond reply replies related recommended recommendations share sharing social newsletter subscribe signup"
     " login popup modal overlay pagination pager widget toolbar masthead".split()
 )
+COMMENT_NAMES = frozenset("comment comments disqus respond reply replies".split())
 # Opening one of these ends an open paragraph; the others end an open element of their own kind.
 _CLOSED_BY_SAME = {
     "li": frozenset({"li"}), "dt": frozenset({"dt", "dd"}), "dd": frozenset({"dt", "dd"}),
@@ -55,11 +59,13 @@ _SCOPES = frozenset("ul ol dl table select body html article div section".split(
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "dropped", "names", "sure", "chars", "tags", "link_chars", "link_tags", "density")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False) -> None:
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list[Node | str] = []
+        self.names: frozenset[str] = frozenset()
+        self.sure = False
 
 
 def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
@@ -71,11 +77,18 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
         name, value = name.lower(), (a or b or c).lower()
         if name == "hidden" or name == "role" and value in BOILERPLATE_ROLES:
             return True
-        if name in ("class", "id") and not BOILERPLATE_NAMES.isdisjoint(_NAME_PARTS.split(value)):
-            return True
     return False
 
 
+def _boilerplate_names(tag: str, attributes: str) -> tuple[frozenset[str], bool]:
+    """Boilerplate words in class names and id, and whether one is a whole name or means reader comments."""
+    if not attributes or tag in ("html", "body", "article", "main"):
+        return frozenset(), False
+    values = [(a or b or c).lower() for name, a, b, c in _ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id")]
+    names = BOILERPLATE_NAMES.intersection(part for value in values for part in _NAME_PARTS.split(value))
+    return names, bool(names & COMMENT_NAMES) or any(not names.isdisjoint(value.split()) for value in values)
+
+
 def parse(page: str) -> Node:
     """The page's tree; elements left open are closed where HTML closes them."""
     root = node = Node("html", None)
@@ -121,13 +134,68 @@ def parse(page: str) -> Node:
             if found is not None and found.tag in closes and found.parent is not None:
                 node = found.parent
         child = Node(tag, node, _is_boilerplate(tag, attributes, articles > 0))
+        child.names, child.sure = _boilerplate_names(tag, attributes)
         node.children.append(child)
         if not attributes.endswith("/") or tag in BLOCKS:
             node = child
             articles += tag == "article"
+    _drop_by_name(root)
     return root
 
 
+def _drop_by_name(root: Node) -> None:
+    """Drop elements with boilerplate names, but none that hold the longest article or most of the plain text.
+
+    Elements of one name that hold most of the text together, such as the
+    text widgets of a page builder, stay as well. Next to an article, reader comments and elements simply called
+    ``ad`` or ``sidebar`` always go.
+    """
+    nodes = _in_order(root)
+    if not any(n.names for n in nodes):
+        return
+    for node in reversed(nodes):
+        inner = (len(c.strip()) if isinstance(c, str) else 0 if c.dropped else c.chars for c in node.children)
+        node.chars = 0 if node.tag == "a" else sum(inner)
+    articles = [n for n in nodes if n.tag == "article"] or [n for n in nodes if n.tag == "main"]
+    article = max(articles, key=lambda n: n.chars, default=None)
+    around = set()
+    node = article
+    while node is not None:
+        around.add(node)
+        node = node.parent
+
+    def beside_article(node: Node) -> bool:
+        while node is not None and node is not article:
+            node = node.parent
+        return article is not None and article.chars > 0 and node is None
+
+    def judge(start: list[Node], usual: frozenset[str] | set[str]) -> list[Node]:
+        dropped = []
+        for node in start:
+            for c in node.children:
+                if isinstance(c, str) or c.dropped:
+                    continue
+                beside = c.sure and beside_article(c)
+                if c.names and c not in around and (beside or 2 * c.chars <= root.chars and not c.names <= usual):
+                    c.dropped = True
+                    if not beside:
+                        dropped.append(c)
+                else:
+                    start.append(c)
+        return dropped
+
+    dropped = judge([root], frozenset())
+    held = Counter()
+    for node in dropped:
+        for name in node.names:
+            held[name] += node.chars
+    usual = {name for name, chars in held.items() if 2 * chars > root.chars}
+    back = [n for n in dropped if n.names <= usual]
+    for node in back:
+        node.dropped = False
+    judge(back, usual)
+
+
 def _in_order(root: Node) -> list[Node]:
     """Kept nodes, parents before children."""
     nodes = [root]

@@ -28,6 +28,27 @@ def test_article_without_its_surroundings():
     assert extract_text(page) == "Big news\n\nOne & two three\n\nFour five\n\nsix\n\nseven"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='site no-sidebar'><div class=sidebar>Menu</div>{}</div>",
+        "<div id=has-sidebar><article>{}</article></div><div class=comments>" + "<p>I say so too.</p>" * 99 + "</div>",
+        "<div class=elementor-widget-text-editor>{}</div><div class=share>Share</div>",
+    ],
+)
+def test_layout_names_around_the_article(page):
+    # Pages made up for the test.
+    text = ["The river rose by two metres in one night.", "Nobody in the village was hurt.", "Repairs begin in May."]
+    assert extract_text(page.format("".join(f"<p>{t}</p>" for t in text))) == "\n\n".join(text)
+
+
+def test_article_in_several_widgets():
+    # Page made up for the test.
+    text = ["The river rose by two metres in one night.", "Nobody in the village has been hurt.", "Repairs begin in early May."]
+    page = "".join(f"<div class=elementor-widget-text><p>{t}</p></div>" for t in text)
+    assert extract_text(f"<div>{page}</div><div class=sidebar>Menu</div>") == "\n\n".join(text)
+
+
 @pytest.mark.parametrize("page", [None, "", "   ", "<", "<p", "<!-- never closed", "<script>x", "<nav>menu</nav>"])
 def test_pages_without_text(page):
     assert extract_text(page) in ("", "<")
