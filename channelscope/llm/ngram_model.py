@@ -1,14 +1,16 @@
-"""Language-model scores from word-pair tries in Elias-Fano form.
+"""Language-model scores from tries of one to three words in Elias-Fano form.
 
 The corpus is counted in buckets of documents. Each part of the vocabulary,
 with all pairs that start with its words, becomes one trie: a level of words
-and a level of successors, joined by monotone pointers. A successor is stored
+and a level of successors, joined by monotone pointers. The third level, what follows
+each pair, is parted by pair, so that a frequent word does not fill one part;
+its tries have hashed pairs in place of words. A successor is stored
 relative to its context, with its smoothed probability in 16 bits. The levels are written to shared
 storage and mapped into memory, and every bucket of documents receives the
-values for just the words and pairs it contains. So no task holds the whole model.
+values for just the words, pairs and triples it contains. So no task holds the whole model.
 
-Pairs are smoothed by absolute discounting: what is taken from the pairs seen
-goes to the plain word probabilities. Pairs seen once are left to those as well.
+Triples and pairs are smoothed by absolute discounting: what is taken from the triples
+seen goes to the pair probabilities, and what is taken from the pairs to the plain word probabilities.
 """
 
 from __future__ import annotations
@@ -23,11 +25,10 @@ from pyspark.sql import functions as F
 from channelscope.llm.common import new_folder, stored
 from channelscope.llm.elias_fano import EliasFano, packed, unpacked
 from channelscope.llm.files import mapped_file, write_file
-from channelscope.llm.words import word_hashes
+from channelscope.llm.words import mixed, word_hashes
 
 BUCKET_BYTES = 16 << 20
 DISCOUNT = 0.75
-LEAST_PAIR_COUNT = 2
 # The token after the last word. It is also what stands before the first one. No word holds a line break.
 END = word_hashes("x")[0] ^ np.uint64(0x5DEECE66D)
 _SUCCESSOR_BITS = np.uint64(40)
@@ -61,7 +62,7 @@ def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Bucket:
-    """Tokens of a bucket's documents: its distinct words, its distinct pairs, and where they occur."""
+    """Tokens of a bucket's documents: its distinct words, pairs and triples, and where they occur."""
 
     def __init__(self, texts: pd.Series, parts: int) -> None:
         tokens = [np.append(word_hashes(t), END) for t in texts]
@@ -74,6 +75,16 @@ class _Bucket:
         self.context, self.successor = pairs // max(1, len(self.words)), pairs % max(1, len(self.words))
         self.part = _part(self.words, parts)
         self.pair_part = self.part[self.context]
+        # Triples end at every token but the first of a text.
+        first = np.zeros(len(self.word), dtype=bool)
+        first[np.cumsum(self.lengths) - self.lengths] = True
+        self.third = np.flatnonzero(~first)
+        triples, self.triple = _numbered(self.pair[self.third - 1] * len(self.words) + self.word[self.third])
+        self.triple_context, self.triple_successor = triples // max(1, len(self.words)), triples % max(1, len(self.words))
+        self.pair_keys = mixed(mixed(self.words[self.context]) + self.words[self.successor])
+        # Tries of pairs are numbered after those of words.
+        self.key_part = _part(self.pair_keys, parts) + parts
+        self.triple_part = self.key_part[self.triple_context]
 
 
 def _successor_codes(words: np.ndarray) -> np.ndarray:
@@ -98,17 +109,15 @@ def build_trie(words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_co
     """
     context = (pairs >> _SUCCESSOR_BITS).astype(np.int64)
     followed = np.bincount(context, weights=pair_counts, minlength=len(words))
-    keep = pair_counts >= LEAST_PAIR_COUNT
-    share = (pair_counts[keep] - DISCOUNT) / followed[context[keep]]
-    taken = np.bincount(context[keep], weights=pair_counts[keep] - DISCOUNT, minlength=len(words))
-    left = np.where(followed > 0, (followed - taken) / np.maximum(followed, 1), 1.0)
-    fanout = np.bincount(context[keep], minlength=len(words))
+    share = (pair_counts - DISCOUNT) / followed[context]
+    fanout = np.bincount(context, minlength=len(words))
+    left = np.where(followed > 0, DISCOUNT * fanout / np.maximum(followed, 1), 1.0)
     return packed(
         {
             "words": EliasFano.of(words),
             "totals": EliasFano.of(np.append(0, np.cumsum(counts))),
             "pointers": EliasFano.of(np.append(0, np.cumsum(fanout))),
-            "successors": EliasFano.of(pairs[keep]),
+            "successors": EliasFano.of(pairs),
             "backoff": _quantised(left),
             "shares": _quantised(share),
         }
@@ -141,7 +150,7 @@ def score_documents(documents: DataFrame, in_training: Column) -> DataFrame:
     Words are parted by ASCII white space, with A-Z in lower case; one end token closes every text. One
     row per row of ``documents`` (``doc_id``, ``text``): ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in
     training texts), ``train_tokens``, ``base_score`` (each token by its own count, plus one) and
-    ``score`` (each token after the one before it). Null texts count as
+    ``score`` (each token after the two before it). Null texts count as
     empty and have the end token only. Without training rows every token has probability one.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -157,19 +166,24 @@ def score_documents(documents: DataFrame, in_training: Column) -> DataFrame:
     def ask(key: tuple, docs: pd.DataFrame) -> pd.DataFrame:
         b = _Bucket(docs["text"], parts)
         training = np.repeat(docs["in_training"].to_numpy(dtype=bool), b.lengths)
-        counts = np.bincount(b.word[training], minlength=len(b.words)).astype(np.uint32)
-        pair_counts = np.bincount(b.pair[training], minlength=len(b.context)).astype(np.uint32)
-        fanout = np.bincount(b.context, minlength=len(b.words)).astype(np.uint32)
+        tally = lambda numbers, size: np.bincount(numbers, minlength=size).astype(np.uint32)
+        counts, pair_counts = tally(b.word[training], len(b.words)), tally(b.pair[training], len(b.context))
+        triple_counts = tally(b.triple[training[b.third]], len(b.triple_context))
         codes = _successor_codes(b.words)
         rows = []
-        for part in np.unique(b.part):
-            mine, pairs = b.part == part, b.pair_part == part
-            rows.append(
-                (
-                    part, key[0], b.words[mine].tobytes(), counts[mine].tobytes(), fanout[mine].tobytes(),
-                    _five_bytes(codes[b.successor[pairs]]), pair_counts[pairs].tobytes(),
+        for keys, parted, seen, context, successor, next_parted, next_seen in (
+            (b.words, b.part, counts, b.context, b.successor, b.pair_part, pair_counts),
+            (b.pair_keys, b.key_part, pair_counts, b.triple_context, b.triple_successor, b.triple_part, triple_counts),
+        ):
+            fanout = tally(context, len(keys))
+            for part in np.unique(parted):
+                mine, after = parted == part, next_parted == part
+                rows.append(
+                    (
+                        part, key[0], keys[mine].tobytes(), seen[mine].tobytes(), fanout[mine].tobytes(),
+                        _five_bytes(codes[successor[after]]), next_seen[after].tobytes(),
+                    )
                 )
-            )
         return pd.DataFrame(rows, columns=["part", "bucket", "words", "counts", "fanout", "successors", "pair_counts"])
 
     def answer(key: tuple, requests: pd.DataFrame) -> pd.DataFrame:
@@ -194,8 +208,9 @@ def score_documents(documents: DataFrame, in_training: Column) -> DataFrame:
         rows = []
         for i, bucket in enumerate(requests["bucket"]):
             found = look_up(trie, words[i], fanout[i], successors[i])
-            total = (int(counts.sum()), int(trained.sum())) if i == 0 else (0, 0)
-            rows.append((bucket, key[0], *(f.tobytes() for f in found), *total))
+            of_words = key[0] < parts
+            total = (int(counts.sum()), int(trained.sum())) if i == 0 and of_words else (0, 0)
+            rows.append((bucket, key[0], found[0].tobytes() if of_words else b"", *(f.tobytes() for f in found[1:]), *total))
         return pd.DataFrame(rows, columns=["bucket", "part", "counts", "backoff", "pairs", "tokens", "known_words"])
 
     answers = stored(texts.applyInPandas(ask, _REQUEST).groupBy("part").applyInPandas(answer, _ANSWER), "answers")
@@ -205,13 +220,19 @@ def score_documents(documents: DataFrame, in_training: Column) -> DataFrame:
         b = _Bucket(docs["text"], parts)
         counts, backoff = np.zeros(len(b.words), np.int64), np.ones(len(b.words))
         share = np.zeros(len(b.context))
+        pair_backoff, triple_share = np.ones(len(b.context)), np.zeros(len(b.triple_context))
         for row in got.itertuples():
+            if row.part >= parts:
+                pair_backoff[b.key_part == row.part] = _restored(np.frombuffer(row.backoff, np.uint16))
+                triple_share[b.triple_part == row.part] = _restored(np.frombuffer(row.pairs, np.uint16))
+                continue
             mine = b.part == row.part
             counts[mine] = np.frombuffer(row.counts, np.uint32)
             backoff[mine] = _restored(np.frombuffer(row.backoff, np.uint16))
             share[b.pair_part == row.part] = _restored(np.frombuffer(row.pairs, np.uint16))
         plain = (counts + 1) / (n + v + 1)
-        pair = np.log10(share + backoff[b.context] * plain[b.successor])
+        chance = (share + backoff[b.context] * plain[b.successor])[b.pair]
+        chance[b.third] = triple_share[b.triple] + pair_backoff[b.pair[b.third - 1]] * chance[b.third]
         starts = np.cumsum(b.lengths) - b.lengths
         total = lambda x: np.add.reduceat(x, starts)
         return pd.DataFrame(
@@ -221,7 +242,7 @@ def score_documents(documents: DataFrame, in_training: Column) -> DataFrame:
                 "n_known": total((counts[b.word] > 0).astype(np.int64)),
                 "train_tokens": n,
                 "base_score": total(np.log10(plain)[b.word]),
-                "score": total(pair[b.pair]),
+                "score": total(np.log10(chance)),
             }
         )
 

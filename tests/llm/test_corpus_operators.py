@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -105,6 +106,29 @@ def test_probabilities_of_texts(documents, empty):
     got = {r["doc_id"]: r for r in score_documents(documents, F.col("doc_id") % 4 != 1).collect()}
     assert len(got) == documents.count()
     assert all(r["n_tokens"] >= 1 and r["score"] < 0 for r in got.values())
+    tokens = {r["doc_id"]: [*(r["text"] or "").encode().lower().split(), None] for r in documents.collect()}
+    seen = Counter()
+    for t in (t for i, t in tokens.items() if i % 4 != 1):
+        for n in (1, 2, 3):
+            padded = t if n == 1 else [None, *t]
+            seen.update(tuple(padded[i : i + n]) for i in range(len(padded) - n + 1))
+    followed, fanout = Counter(), Counter()
+    for run, count in seen.items():
+        followed[run[:-1]] += count
+        fanout[run[:-1]] += 1
+
+    def chance(run):
+        if len(run) == 1:
+            return (seen[run] + 1) / (followed[()] + fanout[()] + 1)
+        size = followed[run[:-1]]
+        if not size:
+            return chance(run[1:])
+        return (max(0, seen[run] - 0.75) + 0.75 * fanout[run[:-1]] * chance(run[1:])) / size
+
+    for i, t in tokens.items():
+        padded = [None, *t]
+        expected = sum(np.log10(chance(tuple(padded[max(0, k - 2) : k + 1]))) for k in range(1, len(padded)))
+        assert got[i]["score"] == pytest.approx(expected, rel=1e-3)
     # A text whose copy was learned is likelier than by its words alone.
     assert got[0]["score"] > got[0]["base_score"]
     assert score_documents(empty, F.lit(True)).count() == 0
