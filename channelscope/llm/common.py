@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelscope.session import shared_root
@@ -23,6 +23,28 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def ranked(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Add ``at``, the place from 0 of each row in its group ``tree`` by ``order``, and ``width``, the group's number of rows.
+
+    Rows are spread by range, so a large group covers many tasks; each task's rows
+    are numbered on from the rows that the tasks before it hold.
+    """
+    keys = ["tree", *order]
+    placed = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("place", F.monotonically_increasing_id())
+    placed = stored(placed, "order").withColumn("task", F.shiftright("place", 33))
+    blocks = placed.groupBy("tree", "task").agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    tree = Window.partitionBy("tree")
+    earlier = F.sum("size").over(tree.orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.select(
+        F.col("tree").alias("_tree"),
+        F.col("task").alias("_task"),
+        (F.coalesce(earlier, F.lit(0)) - F.col("first")).alias("shift"),
+        F.sum("size").over(tree).alias("width"),
+    )
+    same = F.col("tree").eqNullSafe(F.col("_tree")) & (F.col("task") == F.col("_task"))
+    return placed.join(blocks, same).select(*rows.columns, (F.col("place") + F.col("shift")).alias("at"), "width")
+
+
 def id_remainder(id_column: str, divisor: int) -> Column:
     """CRC-32 of the id written as text, modulo ``divisor``: a stable way to split rows."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % divisor

@@ -11,6 +11,7 @@ from channelscope.llm.common import id_remainder, labelled_sample
 from channelscope.llm.decontamination import benchmark_overlap
 from channelscope.llm.html_text import main_text
 from channelscope.llm.near_duplicates import near_duplicates
+from channelscope.llm.mixing import repetitions
 from channelscope.llm.neighbours import nearest_neighbours
 from channelscope.llm.ngram_model import score_documents
 from channelscope.llm.quality import fit_quality, quality_score
@@ -116,3 +117,10 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     held_out = id_remainder("doc_id", 7) == 2
     return score_documents(documents, ~held_out).withColumn("held_out", held_out)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document go into a mix that weighs its sources 5, 2 and 1 in turn."""
+    return repetitions(read_table(spark, tables_dir, "documents")).select(
+        "document.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
