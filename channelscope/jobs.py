@@ -43,6 +43,10 @@ def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_daily(read_table(spark, tables_dir, "daily_performance"))
 
 
+def _daily_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return current_daily(read_table(spark, tables_dir, "daily_performance"), columns=("views",))
+
+
 def _comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_comments(read_table(spark, tables_dir, "video_comments"))
 
@@ -152,19 +156,19 @@ def aggregate_metrics_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_with_age(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return video_page.daily_with_age(_daily(spark, tables_dir), _videos(spark, tables_dir))
+    return video_page.daily_with_age(_daily_views(spark, tables_dir), _videos(spark, tables_dir))
 
 
 def view_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return video_page.view_benchmark(_daily(spark, tables_dir), _videos(spark, tables_dir))
+    return video_page.view_benchmark(_daily_views(spark, tables_dir), _videos(spark, tables_dir))
 
 
 def view_benchmark_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return video_page.view_benchmark_approx(_daily(spark, tables_dir), _videos(spark, tables_dir))
+    return video_page.view_benchmark_approx(_daily_views(spark, tables_dir), _videos(spark, tables_dir))
 
 
 def view_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return video_page.view_comparison(_daily(spark, tables_dir), _videos(spark, tables_dir))
+    return video_page.view_comparison(_daily_views(spark, tables_dir), _videos(spark, tables_dir))
 
 
 def benchmark_position(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,7 +282,7 @@ def comment_activity_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_views_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.daily_views_reconciliation(_videos(spark, tables_dir), _daily(spark, tables_dir))
+    return quality.daily_views_reconciliation(_videos(spark, tables_dir), _daily_views(spark, tables_dir))
 
 
 def audience_views_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,20 +3,25 @@
 Exact percentiles interpolate linearly at rank p*(n-1) over the non-null
 values, as NumPy's default does. Values are first counted per
 (group, value), which spreads a hot group over many tasks and shrinks the
-data to one row per distinct value. Running counts over the sorted values
-then give every value its range of ranks, and the values at the wanted ranks
-are picked out. Sorting and running counts spill to disk, so no group has to
-fit in memory. :func:`approx_percentiles` avoids the sort with a sketch instead.
+data to one row per distinct value. The counts are then summed over narrow
+ranges of values, and running sums over a group's ranges tell in which of them
+each wanted rank lies. Only the values of those ranges are sorted, each range
+in its own task and counted on from the ranges below it, so no task ever sorts a group's values.
+:func:`approx_percentiles` takes a sketch instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_COUNT = "_n"
+_COUNT = "_count"
+
+# Ranges that values are counted in, per factor of e between them.
+_RANGES_PER_FACTOR_E = 512
 
 # Steps of the evenly spaced quantiles that a sketch is asked for.
 _STEPS = 500
@@ -31,41 +36,90 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str, weights: dict[s
     return df.groupBy(*keys, value).agg(*aggs)
 
 
+def value_range(value: Column) -> Column:
+    """Number of the range that ``value`` lies in; larger values never lie in a lower range.
+
+    A range covers values that differ by a fifth of a percent, so a group has a few
+    thousand ranges, of either sign. Zero, the infinities and NaN have ranges of their own; NULL has none.
+    """
+    x = value.cast("double")
+    size = F.abs(x)
+    # The smallest positive double has the logarithm -744.4.
+    steps = F.floor((F.ln(size) + 745) * _RANGES_PER_FACTOR_E)
+    signed = F.when(x > 0, steps).otherwise(-steps)
+    limit = F.lit(1 << 40)
+    return (
+        F.when(F.isnan(x), limit + 1)
+        .when(size == float("inf"), F.when(x > 0, limit).otherwise(-limit))
+        .when(x == 0, F.lit(0))
+        .otherwise(signed)
+    )
+
+
 def percentiles_of_counts(
-    counts: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    outputs: dict[str, tuple[float, str]],
-    extra: Sequence[Column] = (),
+    counts: DataFrame, keys: Sequence[str], value: str, outputs: dict[str, tuple[float, str]], mean: str | None = None
 ) -> DataFrame:
     """One row per group with a percentile for each of ``outputs``: name to (share, count column).
 
-    NULL values are skipped; a group without values has NULL percentiles.
-    ``extra`` holds more aggregates over the counts.
+    ``counts`` has at most one row per group and value. NULL values are skipped; a group without values has
+    NULL percentiles. ``mean`` names an optional column with the exact mean by the first count.
     """
     weights = list(dict.fromkeys(w for _, w in outputs.values()))
+    held = F.col(value).isNotNull()
+    present = counts.select(
+        *keys,
+        F.col(value).alias("_value"),
+        value_range(F.col(value)).alias("_range"),
+        *[F.when(held, F.col(w)).otherwise(0).alias(f"_n{w}") for w in weights],
+    )
+    sums = [F.sum(f"_n{w}").alias(f"_n{w}") for w in weights]
+    if mean is not None:
+        sums.append(F.sum(F.col("_value") * F.col(f"_n{weights[0]}")).alias("_sum"))
     group = Window.partitionBy(*keys)
-    upto = group.orderBy(F.col(value).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    present = counts
-    for w in weights:
-        present = present.withColumn(f"_p{w}", F.when(F.col(value).isNotNull(), F.col(w)).otherwise(0))
-    ranked = present.select(
-        "*",
-        *[F.sum(f"_p{w}").over(upto).alias(f"_upto{w}") for w in weights],
-        *[F.sum(f"_p{w}").over(group).alias(f"_total{w}") for w in weights],
+    below = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (
+        present.groupBy(*keys, "_range")
+        .agg(*sums)
+        .select(
+            "*",
+            F.row_number().over(group.orderBy("_range")).alias("_place"),
+            *[F.coalesce(F.sum(f"_n{w}").over(below), F.lit(0)).alias(f"_below{w}") for w in weights],
+            *[F.sum(f"_n{w}").over(group).alias(f"_total{w}") for w in weights],
+            *([] if mean is None else [F.sum("_sum").over(group).alias("_group_sum")]),
+        )
+    )
+
+    ranks = {
+        name: (w, (F.floor(position), F.ceil(position)))
+        for name, (p, w) in outputs.items()
+        for position in [F.lit(float(p)) * (F.col(f"_total{w}") - 1)]
+    }
+    # Ranges that hold a wanted rank; the first range stays for groups without any.
+    wanted = F.col("_place") == 1
+    for w, sides in ranks.values():
+        for rank in sides:
+            wanted = wanted | ((F.col(f"_below{w}") <= rank) & (rank < F.col(f"_below{w}") + F.col(f"_n{w}")))
+    names = {c: f"_key{i}" for i, c in enumerate([*keys, "_range"])}
+    chosen = ranges.where(wanted).drop(*[f"_n{w}" for w in weights], "_sum", "_place").withColumnsRenamed(names)
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(k)) for c, k in names.items()])
+    upto = Window.partitionBy(*names.values()).orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sorted_values = chosen.join(present, same).select(
+        "*", *[(F.col(f"_below{w}") + F.sum(f"_n{w}").over(upto)).alias(f"_upto{w}") for w in weights]
     )
+
     picks = []
-    for name, (p, w) in outputs.items():
-        position = F.lit(float(p)) * (F.col(f"_total{w}") - 1)
+    for name, (w, sides) in ranks.items():
         last = F.col(f"_upto{w}") - 1
-        first = last - F.col(f"_p{w}") + 1
-        for side, rank in (("lo", F.floor(position)), ("hi", F.ceil(position))):
-            here = F.when((first <= rank) & (rank <= last), F.col(value).cast("double"))
-            picks.append(F.max(here).alias(f"_{side}_{name}"))
-    grouped = ranked.groupBy(*keys).agg(*extra, *picks, *[F.max(f"_total{w}").alias(f"_total{w}") for w in weights])
-    inner = [c for c in grouped.columns if not c.startswith(("_lo_", "_hi_", "_total"))]
+        for side, rank in zip(("lo", "hi"), sides, strict=True):
+            here = (last - F.col(f"_n{w}") < rank) & (rank <= last)
+            picks.append(F.max(F.when(here, F.col("_value").cast("double"))).alias(f"_{side}_{name}"))
+    totals = [F.max(f"_total{w}").alias(f"_total{w}") for w in weights]
+    if mean is not None:
+        totals.append((F.max("_group_sum").cast("double") / F.nullif(F.max(f"_total{weights[0]}"), F.lit(0))).alias(mean))
+    grouped = sorted_values.groupBy(*[F.col(names[c]).alias(c) for c in keys]).agg(*picks, *totals)
     return grouped.select(
-        *inner,
+        *keys,
+        *([] if mean is None else [mean]),
         *[
             _interpolate(F.col(f"_lo_{n}"), F.col(f"_hi_{n}"), F.lit(float(p)) * (F.col(f"_total{w}") - 1)).alias(n)
             for n, (p, w) in outputs.items()
@@ -87,12 +141,8 @@ def exact_percentiles(
     skipped; a group whose values are all NULL still appears, with NULL
     percentiles. ``mean`` names an optional exact mean column.
     """
-    extra = []
-    if mean is not None:
-        weight = F.when(F.col(value).isNotNull(), F.col(_COUNT))
-        extra.append((F.sum(F.col(value) * F.col(_COUNT)).cast("double") / F.sum(weight)).alias(mean))
     wanted = {name: (p, _COUNT) for name, p in outputs.items()}
-    return percentiles_of_counts(value_counts(df, keys, value), keys, value, wanted, extra)
+    return percentiles_of_counts(value_counts(df, keys, value), keys, value, wanted, mean)
 
 
 def approx_percentiles(

@@ -83,8 +83,8 @@ daily AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
              PARTITION BY external_video_id, "date"
-             ORDER BY extracted_at DESC NULLS LAST, export_id DESC NULLS LAST, video_title DESC NULLS LAST,
-                      views DESC NULLS LAST, video_likes_added DESC NULLS LAST, video_dislikes_added DESC NULLS LAST,
+             ORDER BY extracted_at DESC NULLS LAST, export_id DESC NULLS LAST, views DESC NULLS LAST,
+                      video_title DESC NULLS LAST, video_likes_added DESC NULLS LAST, video_dislikes_added DESC NULLS LAST,
                       user_subscriptions_added DESC NULLS LAST, user_subscriptions_removed DESC NULLS LAST,
                       average_view_percentage DESC NULLS LAST, average_watch_time DESC NULLS LAST,
                       user_comments_added DESC NULLS LAST) AS rn

@@ -44,21 +44,27 @@ def daily_quarantine(daily_performance: DataFrame) -> DataFrame:
 def latest_per_key(parsed: DataFrame, key: tuple[str, ...] = DAILY_KEY) -> DataFrame:
     """For each key, the row of the latest ``extracted_at``, ties to the larger ``export_id``.
 
-    Remaining ties (one file holding different rows for a key) are broken by
-    the row's own values so that the choice is deterministic. The
-    ``row_number() <= 1`` filter lets Spark keep a partial top-1 per key on
+    One file may hold different rows for a key; then the larger views decide, and after them the
+    other columns that ``parsed`` has, so that the choice is deterministic.
+    The ``row_number() <= 1`` filter lets Spark keep a partial top-1 per key on
     the map side before the shuffle.
     """
-    rest = [c for c in parsed.columns if c not in key and c not in ("extracted_at", "export_id")]
-    order = [F.col("extracted_at").desc_nulls_last(), F.col("export_id").desc_nulls_last()] + [
-        F.col(c).desc_nulls_last() for c in rest
-    ]
+    first = ("extracted_at", "export_id", "views")
+    rest = [c for c in parsed.columns if c not in key and c not in first]
+    order = [F.col(c).desc_nulls_last() for c in (*first, *rest)]
     w = Window.partitionBy(*key).orderBy(*order)
     return parsed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def current_daily(daily_performance: DataFrame | None = None, parsed: DataFrame | None = None) -> DataFrame:
-    """One row per (video, day): the numbers of the most recent export file."""
+def current_daily(
+    daily_performance: DataFrame | None = None, parsed: DataFrame | None = None, columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """One row per (video, day): the numbers of the most recent export file.
+
+    ``columns`` names the numbers that a report needs, ``views`` for example; the others are then neither read nor shuffled.
+    """
     if parsed is None:
         parsed = parse_daily(daily_performance)
+    if columns is not None:
+        parsed = parsed.select(*dict.fromkeys([*DAILY_KEY, "extracted_at", "export_id", "views", *columns]))
     return latest_per_key(parsed)

@@ -144,3 +144,39 @@ def test_percentiles_with_a_hot_group_match_numpy(spark):
     for g, part in local.groupby("g"):
         for name, p in outs.items():
             assert got[g][name] == pytest.approx(float(np.percentile(part["v"], p * 100)), rel=1e-12)
+
+
+def test_percentiles_of_odd_values_match_numpy(spark):
+    from channelscope.operators.percentiles import exact_percentiles
+
+    pick = np.random.default_rng(3)
+    groups = {
+        "wide": np.exp(pick.normal(0, 9, 4000)) * pick.choice([-1, 1], 4000),
+        "narrow": 1e6 + pick.random(3000) / 1000,
+        "endless": np.array([-np.inf, 0.0, -0.0, 5e-324, 1.0, np.inf, np.inf]),
+        "two": np.array([1.0, 2.0]),
+        "one": np.array([-3.0]),
+    }
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("none", None), ("two", None)]
+    outs = {"least": 0.0, "p20": 0.2, "p50": 0.5, "p80": 0.8, "most": 1.0}
+    table = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    got = {r["g"]: r for r in exact_percentiles(table, ["g"], "v", outs, mean="mean").collect()}
+    assert set(got) == {*groups, "none"}
+    assert [got["none"][c] for c in (*outs, "mean")] == [None] * 6
+    for g, values in groups.items():
+        for name, p in outs.items():
+            ranked = np.sort(values)
+            low, high = ranked[int(np.floor(p * (len(values) - 1)))], ranked[int(np.ceil(p * (len(values) - 1)))]
+            part = p * (len(values) - 1) % 1
+            assert got[g][name] == pytest.approx(low if low == high else low * (1 - part) + high * part, rel=1e-12)
+    assert got["two"]["mean"] == 1.5
+
+
+def test_values_of_a_hot_group_are_sorted_in_small_ranges(spark):
+    from channelscope.operators.percentiles import value_range
+
+    values = spark.range(200_000).select((F.col("id") * 37 % 100_003).cast("double").alias("v"))
+    ranges = values.groupBy(value_range(F.col("v")).alias("range"))
+    sizes = ranges.agg(F.count("*").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).orderBy("range").collect()
+    assert max(r["n"] for r in sizes) < 200_000 / 400
+    assert all(a["high"] < b["low"] for a, b in zip(sizes, sizes[1:]))

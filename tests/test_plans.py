@@ -57,3 +57,11 @@ def test_top_commenters_limited_before_the_shuffle(spark, data_root):
     df = jobs.top_commenters(spark, f"{data_root}/sf0.001")
     df.collect()
     assert "WindowGroupLimit" in _plan(df)
+
+
+@pytest.mark.parametrize("name", ["view_benchmark", "view_comparison"])
+def test_first_month_reports_read_only_dates_and_views(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    assert "extracted_at" in plan
+    for column in ("video_likes_added", "user_subscriptions_added", "average_watch_time"):
+        assert column not in plan
