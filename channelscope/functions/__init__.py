@@ -23,6 +23,7 @@ from channelscope.functions.dates import (
 from channelscope.functions.text import (
     display_label,
     display_label_text,
+    distinct_words,
     fixed_country_bucket,
     format_percent,
     normalize_header,
@@ -38,6 +39,7 @@ __all__ = [
     "days_between",
     "display_label",
     "display_label_text",
+    "distinct_words",
     "duration_seconds",
     "engagement_ratio",
     "fixed_country_bucket",

@@ -40,6 +40,10 @@ _LETTER_RUN_BOUNDARY = r"(?<=\P{L})(?=\p{L})|(?<=\p{L})(?=\P{L})"
 _LETTER_RUN = re.compile(r"[^\W\d_]+")
 
 
+# A letter or digit, and the letters, digits and combining marks after it.
+_WORD = r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*"
+
+
 def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -124,3 +128,9 @@ def fixed_country_bucket(code: Column | str) -> Column:
     """Three fixed audience buckets: US -> USA, IN -> India, anything else -> Other."""
     x = _as_column(code)
     return F.when(x == "US", F.lit("USA")).when(x == "IN", F.lit("India")).otherwise(F.lit("Other"))
+
+
+def distinct_words(text: Column | str) -> Column:
+    """The different words of a text in lower case; case, punctuation and emoji make no difference."""
+    found = F.regexp_extract_all(_as_column(text), F.lit(_WORD), F.lit(0))
+    return F.array_distinct(F.transform(found, F.lower))

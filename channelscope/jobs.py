@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from channelscope.operators.audience import order_audience
 from channelscope.operators.lifecycle import order_by_age
 from channelscope.operators.store import merge_export_files
-from channelscope.plans import aggregate_page, audience, comments, quality, refresh, video_page
+from channelscope.plans import aggregate_page, audience, calendar, comments, correlations, quality, refresh, video_page
 from channelscope.schema import select_numeric
 from channelscope.session import job_dir
 from channelscope.sources import (
     ChannelTables,
     clean_audience,
+    clean_audience_months,
     clean_comments,
     clean_videos,
     current_daily,
@@ -47,6 +48,11 @@ def _daily_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_daily(read_table(spark, tables_dir, "daily_performance"), columns=("views",))
 
 
+def _daily_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    numbers = ("views", "user_subscriptions_added", "user_subscriptions_removed")
+    return current_daily(read_table(spark, tables_dir, "daily_performance"), columns=numbers)
+
+
 def _comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_comments(read_table(spark, tables_dir, "video_comments"))
 
@@ -152,6 +158,14 @@ def aggregate_metrics_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregate_page.page_cells(aggregate_page.aggregate_metrics_page(_videos(spark, tables_dir)))
 
 
+def title_word_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aggregate_page.title_word_performance(_videos(spark, tables_dir))
+
+
+def metric_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return correlations.metric_correlations(_videos(spark, tables_dir))
+
+
 # Video page
 
 
@@ -204,6 +218,16 @@ def audience_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_audience(audience_breakdown(spark, tables_dir))
 
 
+def first_month_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return video_page.first_month_chart(_daily_views(spark, tables_dir), _videos(spark, tables_dir))
+
+
+def first_week_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Every date that can be read has a current row, so the latest one needs no de-duplication.
+    latest = parse_daily(read_table(spark, tables_dir, "daily_performance")).agg(F.max("date")).scalar()
+    return video_page.first_week_forecast(_daily_views(spark, tables_dir), _videos(spark, tables_dir), latest)
+
+
 def view_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every video's points of its first-month curve, numbered by age."""
     return order_by_age(view_comparison(spark, tables_dir))
@@ -236,6 +260,10 @@ def subscriber_share_by_video(spark: SparkSession, tables_dir: str) -> DataFrame
     return audience.subscriber_share_by_video(_audience(spark, tables_dir))
 
 
+def audience_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.audience_mix_by_month(clean_audience_months(read_table(spark, tables_dir, "audience_months")))
+
+
 def audience_watch_time_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.audience_watch_time_by_country(_audience(spark, tables_dir), _countries(spark, tables_dir))
 
@@ -274,10 +302,27 @@ def comment_script_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comments.comment_script_mix(_comments(spark, tables_dir))
 
 
+def comment_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comments.comment_keywords(_comments(spark, tables_dir))
+
+
+def comment_time_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Copies of a comment share its text, so comments without a colon can go before
+    # de-duplication, where few texts are left to shuffle.
+    raw = read_table(spark, tables_dir, "video_comments").where(F.col("comments").contains(":"))
+    return comments.comment_time_codes(clean_comments(raw))
+
+
 def comment_activity_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comments.comment_activity_by_age(_comments(spark, tables_dir), _videos(spark, tables_dir))
 
 
+def monthly_channel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads, views, net subscribers and comments of every month."""
+    daily = _daily_subscriptions(spark, tables_dir)
+    return calendar.monthly_channel_report(daily, _videos(spark, tables_dir), _comments(spark, tables_dir))
+
+
 # Data quality
 
 
@@ -294,7 +339,7 @@ def comment_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def subscriber_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.subscriber_reconciliation(_videos(spark, tables_dir), _daily(spark, tables_dir))
+    return quality.subscriber_reconciliation(_videos(spark, tables_dir), _daily_subscriptions(spark, tables_dir))
 
 
 def orphan_daily_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,67 +56,78 @@ def value_range(value: Column) -> Column:
     )
 
 
-def percentiles_of_counts(
-    counts: DataFrame, keys: Sequence[str], value: str, outputs: dict[str, tuple[float, str]], mean: str | None = None
-) -> DataFrame:
-    """One row per group with a percentile for each of ``outputs``: name to (share, count column).
-
-    ``counts`` has at most one row per group and value. NULL values are skipped; a group without values has
-    NULL percentiles. ``mean`` names an optional column with the exact mean by the first count.
-    """
-    weights = list(dict.fromkeys(w for _, w in outputs.values()))
+def _in_ranges(counts: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
+    """``counts`` with the range of each value; a count is 0 where the value is NULL."""
     held = F.col(value).isNotNull()
-    present = counts.select(
+    return counts.select(
         *keys,
         F.col(value).alias("_value"),
         value_range(F.col(value)).alias("_range"),
         *[F.when(held, F.col(w)).otherwise(0).alias(f"_n{w}") for w in weights],
     )
-    sums = [F.sum(f"_n{w}").alias(f"_n{w}") for w in weights]
-    if mean is not None:
-        sums.append(F.sum(F.col("_value") * F.col(f"_n{weights[0]}")).alias("_sum"))
+
+
+def _range_offsets(present: DataFrame, keys: Sequence[str], weights: Sequence[str], sums: Sequence[Column] = ()) -> DataFrame:
+    """One row per group and range: the counts in it, ``_below`` it and in the ``_total`` group, and other ``sums``."""
     group = Window.partitionBy(*keys)
     below = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (
-        present.groupBy(*keys, "_range")
-        .agg(*sums)
-        .select(
-            "*",
-            F.row_number().over(group.orderBy("_range")).alias("_place"),
-            *[F.coalesce(F.sum(f"_n{w}").over(below), F.lit(0)).alias(f"_below{w}") for w in weights],
-            *[F.sum(f"_n{w}").over(group).alias(f"_total{w}") for w in weights],
-            *([] if mean is None else [F.sum("_sum").over(group).alias("_group_sum")]),
-        )
+    ranges = present.groupBy(*keys, "_range").agg(*[F.sum(f"_n{w}").alias(f"_n{w}") for w in weights], *sums)
+    return ranges.select(
+        "*",
+        F.row_number().over(group.orderBy("_range")).alias("_place"),
+        *[F.coalesce(F.sum(f"_n{w}").over(below), F.lit(0)).alias(f"_below{w}") for w in weights],
+        *[F.sum(f"_n{w}").over(group).alias(f"_total{w}") for w in weights],
     )
 
-    ranks = {
-        name: (w, (F.floor(position), F.ceil(position)))
-        for name, (p, w) in outputs.items()
-        for position in [F.lit(float(p)) * (F.col(f"_total{w}") - 1)]
-    }
-    # Ranges that hold a wanted rank; the first range stays for groups without any.
-    wanted = F.col("_place") == 1
-    for w, sides in ranks.values():
-        for rank in sides:
-            wanted = wanted | ((F.col(f"_below{w}") <= rank) & (rank < F.col(f"_below{w}") + F.col(f"_n{w}")))
+
+def _counted_on(present: DataFrame, ranges: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """The values of ``ranges`` with ``_upto``: how many values of their group are not larger."""
     names = {c: f"_key{i}" for i, c in enumerate([*keys, "_range"])}
-    chosen = ranges.where(wanted).drop(*[f"_n{w}" for w in weights], "_sum", "_place").withColumnsRenamed(names)
+    chosen = ranges.drop("_place", *[f"_n{w}" for w in weights]).withColumnsRenamed(names)
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(k)) for c, k in names.items()])
     upto = Window.partitionBy(*names.values()).orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sorted_values = chosen.join(present, same).select(
-        "*", *[(F.col(f"_below{w}") + F.sum(f"_n{w}").over(upto)).alias(f"_upto{w}") for w in weights]
+    counted = chosen.join(present, same)
+    return counted.select("*", *[(F.col(f"_below{w}") + F.sum(f"_n{w}").over(upto)).alias(f"_upto{w}") for w in weights]).drop(
+        *names.values()
     )
 
+
+def percentiles_of_counts(
+    counts: DataFrame, keys: Sequence[str], value: str, outputs: dict[str, tuple[float, str]], mean: str | None = None
+) -> DataFrame:
+    """One row per group with a percentile for each of ``outputs``: name to (share, count column).
+
+    ``counts`` has at most one row per group and value. NULL values are skipped; a group without values has
+    NULL percentiles. ``mean`` names an optional column with the exact mean by the first count.
+    """
+    weights = list(dict.fromkeys(w for _, w in outputs.values()))
+    present = _in_ranges(counts, keys, value, weights)
+    sums = [] if mean is None else [F.sum(F.col("_value") * F.col(f"_n{weights[0]}")).alias("_sum")]
+    ranges = _range_offsets(present, keys, weights, sums)
+    if mean is not None:
+        ranges = ranges.withColumn("_sum", F.sum("_sum").over(Window.partitionBy(*keys)))
+
+    # Ranges that hold a wanted rank; the first range stays for groups without any.
+    wanted = F.col("_place") == 1
+    ranks = {}
+    for name, (p, w) in outputs.items():
+        position = F.lit(float(p)) * (F.col(f"_total{w}") - 1)
+        ranks[name] = (F.floor(position), F.ceil(position))
+        for rank in ranks[name]:
+            wanted = wanted | ((F.col(f"_below{w}") <= rank) & (rank < F.col(f"_below{w}") + F.col(f"_n{w}")))
+    values = _counted_on(present, ranges.where(wanted), keys, weights)
+
     picks = []
-    for name, (w, sides) in ranks.items():
+    for name, (_, w) in outputs.items():
         last = F.col(f"_upto{w}") - 1
-        for side, rank in zip(("lo", "hi"), sides, strict=True):
+        for side, rank in zip(("lo", "hi"), ranks[name], strict=True):
             here = (last - F.col(f"_n{w}") < rank) & (rank <= last)
             picks.append(F.max(F.when(here, F.col("_value").cast("double"))).alias(f"_{side}_{name}"))
     totals = [F.max(f"_total{w}").alias(f"_total{w}") for w in weights]
     if mean is not None:
-        totals.append((F.max("_group_sum").cast("double") / F.nullif(F.max(f"_total{weights[0]}"), F.lit(0))).alias(mean))
-    grouped = sorted_values.groupBy(*[F.col(names[c]).alias(c) for c in keys]).agg(*picks, *totals)
+        size = F.nullif(F.max(f"_total{weights[0]}"), F.lit(0))
+        totals.append((F.max("_sum").cast("double") / size).alias(mean))
+    grouped = values.groupBy(*keys).agg(*picks, *totals)
     return grouped.select(
         *keys,
         *([] if mean is None else [mean]),
@@ -127,6 +138,20 @@ def percentiles_of_counts(
     )
 
 
+def mean_ranks(counts: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
+    """The rank from 1 of every value in its group, by each of the count columns ``weights``.
+
+    ``counts`` has at most one row per group and value. Equal values share the mean of their ranks. Rows with a
+    NULL value drop out; each column of ``weights`` is replaced by the rank.
+    """
+    held = counts.where(F.col(value).isNotNull())
+    present = _in_ranges(held, keys, value, weights)
+    values = _counted_on(present, _range_offsets(present, keys, weights), keys, weights)
+    return values.select(
+        *keys, F.col("_value").alias(value), *[(F.col(f"_upto{w}") - (F.col(f"_n{w}") - 1) / 2).alias(w) for w in weights]
+    )
+
+
 def _interpolate(lo_value: Column, hi_value: Column, position: Column) -> Column:
     lo, hi = F.floor(position), F.ceil(position)
     return F.when(lo == hi, lo_value).otherwise((hi - position) * lo_value + (position - lo) * hi_value)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from channelscope.functions import (
     display_label,
     display_label_text,
+    distinct_words,
     format_percent,
     relative_change,
     round_half_even,
@@ -23,7 +24,7 @@ from channelscope.functions import (
     thumbnail_url,
 )
 from channelscope.operators.ordering import global_position
-from channelscope.operators.percentiles import approx_percentiles, percentiles_of_counts, value_counts
+from channelscope.operators.percentiles import approx_percentiles, exact_percentiles, percentiles_of_counts, value_counts
 from channelscope.operators.windows import publish_anchor, with_window_flags
 from channelscope.schema import HEADLINE_METRICS, VIDEO_NUMERIC_COLUMNS
 
@@ -198,6 +199,29 @@ def video_metrics_long(videos: DataFrame) -> DataFrame:
     return metrics_long(videos, HEADLINE_METRICS)
 
 
+def title_word_performance(videos: DataFrame, months: int = 12) -> DataFrame:
+    """Per word of a title: its videos, their median click-through rate and views, and both against the channel's medians.
+
+    The word's medians cover videos of every age, the channel's those of the last ``months`` months. A video counts once for
+    each different word of its title.
+    """
+    metrics = {"impressions_click_through_rate": "ctr", "views": "views"}
+    titled = videos.select(
+        F.explode(distinct_words("video_title")).alias("word"), *[F.col(m).cast("double").alias(m) for m in metrics]
+    )
+    counts = titled.groupBy("word").agg(F.count(F.lit(1)).alias("videos"))
+    long = titled.unpivot("word", list(metrics), "metric", "value")
+    medians = exact_percentiles(long, ["word", "metric"], "value", {"median": 0.5})
+    medians = medians.groupBy("word").pivot("metric", list(metrics)).agg(F.first("median"))
+    rows = counts.join(medians, "word").withColumn("_base", _baseline_struct(videos, list(metrics), months, None))
+    return rows.select(
+        "word",
+        "videos",
+        *[F.col(m).alias(f"median_{name}") for m, name in metrics.items()],
+        *[relative_change(F.col(m), F.col("_base").getField(m)).alias(f"{name}_deviation") for m, name in metrics.items()],
+    )
+
+
 def video_performance(videos: DataFrame) -> DataFrame:
     """Funnel table: thumbnail link, reach, click-through, retention and engagement."""
     return videos.select(thumbnail_url("video").alias("thumbnail"), *FUNNEL_COLUMNS)
@@ -268,6 +292,7 @@ __all__ = [
     "page_cells",
     "recent_videos",
     "relative_to_median",
+    "title_word_performance",
     "trailing_metric_medians",
     "video_catalog",
     "video_deviation",

@@ -76,3 +76,27 @@ def audience_watch_time_by_country(audience: DataFrame, countries: DataFrame) ->
         F.col("_minutes").alias("watch_minutes"),
         safe_divide("_minutes", "_timed_views").alias("average_watch_time"),
     )
+
+
+def audience_mix_by_month(audience_months: DataFrame) -> DataFrame:
+    """Views per month, country and subscriber status, their share of the month, and the share a month before.
+
+    Unknown countries and statuses are segments of their own. A segment's ``previous_share`` is 0 when only other
+    segments had views in the calendar month before, and NULL when that month has no rows or no views.
+    """
+    segments = audience_months.groupBy("month", "country_code", "is_subscribed").agg(F.sum("views").alias("views"))
+    # A month has one row per country and status, and the calendar bounds a segment's months.
+    totals = segments.groupBy("month").agg(F.sum("views").alias("_total"))
+    before = totals.select(F.add_months("month", 1).alias("month"), F.col("_total").alias("_total_before"))
+    joined = segments.join(totals, "month").join(before, "month", "left")
+    history = Window.partitionBy("country_code", "is_subscribed").orderBy("month")
+    adjacent = F.lag("month").over(history) == F.add_months("month", -1)
+    views_before = F.when(adjacent, F.lag("views").over(history)).otherwise(0)
+    return joined.select(
+        "month",
+        "country_code",
+        "is_subscribed",
+        "views",
+        F.try_divide("views", "_total").alias("share"),
+        F.try_divide(views_before, F.col("_total_before")).alias("previous_share"),
+    )

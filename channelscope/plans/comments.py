@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelscope.functions import distinct_words
 from channelscope.operators.ordering import global_position
 
 
@@ -110,3 +111,50 @@ def comment_script_mix(comments: DataFrame) -> DataFrame:
     )
     total = F.sum("comments").over(Window.partitionBy("vid_id"))
     return per_script.select("vid_id", "script", "comments", (F.col("comments") / total).alias("share"))
+
+
+def comment_keywords(comments: DataFrame, k: int = 10) -> DataFrame:
+    """Per video id, the k words that set its comments apart from those of other videos.
+
+    A word scores the number of the video's comments that contain it, times the logarithm of how rare it is among
+    videos. Words that every video has score 0 and are left out. Comments are counted per (video, word)
+    on the map side, so a viral video's comments are spread over tasks, and only its k best words per task
+    are shuffled again.
+    """
+    texts = comments.where(F.col("vid_id").isNotNull() & F.col("comments").isNotNull())
+    words = texts.select("vid_id", F.explode(distinct_words("comments")).alias("word"))
+    counted = words.groupBy("vid_id", "word").agg(F.count(F.lit(1)).alias("comments"))
+    # Counting by a condition on ``comments`` keeps this input equal to the other one, so Spark counts the words once.
+    spread = counted.groupBy("word").agg(F.count_if(F.col("comments") > 0).alias("videos"))
+    all_videos = counted.where("comments > 0").agg(F.countDistinct("vid_id")).scalar()
+    scored = counted.join(spread, "word").withColumn("_all", all_videos)
+    scored = scored.withColumn("score", F.col("comments") * F.ln(F.col("_all") / F.col("videos"))).where("score > 0")
+    best = Window.partitionBy("vid_id").orderBy(F.col("score").desc(), F.col("word"))
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("vid_id", "rank", "word", "comments", "videos", "score")
+
+
+# Digits and colons that stand together, and those of them that are a time: M:SS or H:MM:SS.
+_DIGITS_AND_COLONS = "[0-9:]+"
+_TIME_CODE = "([0-9]{1,2}:[0-5][0-9]|[0-9]{1,2}):[0-5][0-9]"
+
+
+def comment_time_codes(comments: DataFrame) -> DataFrame:
+    """Per video id and minute: how many comments cite a moment of that minute, and their likes.
+
+    A time code is ``M:SS`` or ``H:MM:SS`` without another digit or colon beside it. A comment may cite
+    several minutes and counts once in each.
+    """
+    runs = F.regexp_extract_all("comments", F.lit(_DIGITS_AND_COLONS), F.lit(0))
+    codes = F.filter(runs, lambda run: run.rlike(f"^{_TIME_CODE}$"))
+
+    def minute(code: Column) -> Column:
+        parts = F.transform(F.split(code, ":"), lambda part: part.cast("int"))
+        return F.when(F.size(parts) == 3, parts[0] * 60 + F.get(parts, F.lit(1))).otherwise(parts[0])
+
+    cited = comments.where(F.col("vid_id").isNotNull()).select(
+        "vid_id", "like_count", F.explode(F.array_distinct(F.transform(codes, minute))).alias("minute")
+    )
+    return cited.groupBy("vid_id", "minute").agg(
+        F.count(F.lit(1)).alias("comments"), F.sum("like_count").alias("total_likes")
+    )

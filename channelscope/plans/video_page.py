@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections import namedtuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelscope.operators.audience import bucket_top_countries
 from channelscope.operators.lifecycle import (
+    FIRST_MONTH_DAYS,
     against_bands,
     cumulative_views,
     view_bands,
@@ -74,6 +75,70 @@ def view_comparison(daily: DataFrame, videos: DataFrame, cohort_months: int = 12
     return _comparison(cumulative_views(first), bands)
 
 
+CHART_LINES = {
+    "cum_p20_views": "20th Percentile",
+    "cum_median_views": "50th Percentile",
+    "cum_p80_views": "80th Percentile",
+}
+VIDEO_LINE = "Current Video"
+
+
+def first_month_chart(daily: DataFrame, videos: DataFrame, cohort_months: int = 12) -> DataFrame:
+    """The first-month chart as lines to draw: the channel's three percentile curves and one curve per video.
+
+    The percentile curves stand once, without a video. ``position`` numbers the points of a line by age; a missing day leaves
+    no gap in it. A line has at most 31 points.
+    """
+    first = _first_month(daily, videos, cohort_months)
+    bands = view_bands(first).select("days_published", *[F.col(c).alias(line) for c, line in CHART_LINES.items()])
+    channel = bands.unpivot("days_published", [f"`{line}`" for line in CHART_LINES.values()], "line", "cum_views")
+    curves = cumulative_views(first).select(
+        F.lit(VIDEO_LINE).alias("line"),
+        F.col("external_video_id").alias("video"),
+        F.col("days_published").cast("int").alias("days_published"),
+        F.col("cum_views").cast("double").alias("cum_views"),
+    )
+    points = channel.withColumn("video", F.lit(None).cast("string")).unionByName(curves)
+    place = F.row_number().over(Window.partitionBy("line", "video").orderBy("days_published"))
+    return points.select("line", "video", place.alias("position"), "days_published", "cum_views")
+
+
+def first_week_forecast(daily: DataFrame, videos: DataFrame, latest: Column, cohort_months: int = 12) -> DataFrame:
+    """Every video's first-month views as forecast from its first week, beside how complete months ended.
+
+    ``latest`` is the last date with daily rows. Until a video's first week is complete it has no row, and until its first
+    month is, no ``month_views``. The forecast multiplies the week by the
+    channel's ``growth``: the exact median ratio of month to week over the cohort's videos with complete months.
+    """
+    aged = _first_month(daily, videos, cohort_months)
+    weekly = F.when(F.col("days_published") < 7, F.col("views"))
+    per_video = aged.groupBy(F.col("external_video_id").alias("video")).agg(
+        F.max("current_title").alias("video_title"),
+        F.max("video_publish_time").alias("publish_date"),
+        F.bool_or("in_cohort").alias("_in_cohort"),
+        F.sum(weekly).alias("week_views"),
+        F.sum("views").alias("_views"),
+    )
+    dated = per_video.withColumn("_latest", latest)
+    complete = F.date_add("publish_date", FIRST_MONTH_DAYS) <= F.col("_latest")
+    dated = dated.withColumn("month_views", F.when(complete, F.col("_views")))
+    learned = dated.where("_in_cohort and month_views is not null and week_views > 0")
+    ratios = learned.select(F.lit(0).alias("channel"), (F.col("month_views") / F.col("week_views")).alias("ratio"))
+    growth = exact_percentiles(ratios, ["channel"], "ratio", {"growth": 0.5}).select("growth").scalar()
+    shown = dated.where(F.col("week_views").isNotNull() & (F.date_add("publish_date", 6) <= F.col("_latest")))
+    forecast = shown.withColumn("growth", growth).withColumn("forecast_views", F.col("week_views") * F.col("growth"))
+    return forecast.select(
+        "video",
+        "video_title",
+        "publish_date",
+        "week_views",
+        "growth",
+        "forecast_views",
+        "month_views",
+        F.try_divide("month_views", "forecast_views").alias("outcome"),
+    )
+
+
 def band_of(cum: str = "cum_views") -> F.Column:
     """Which band a cumulative value falls in; NULL when any input is NULL."""
     v, p20, p50, p80 = F.col(cum), F.col("cum_p20_views"), F.col("cum_median_views"), F.col("cum_p80_views")

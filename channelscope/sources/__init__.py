@@ -1,6 +1,6 @@
 """Readers and ingest steps for the channel's exports."""
 
-from channelscope.sources.audience import clean_audience
+from channelscope.sources.audience import clean_audience, clean_audience_months
 from channelscope.sources.comments import clean_comments
 from channelscope.sources.daily import current_daily, daily_quarantine, parse_daily
 from channelscope.sources.tables import (
@@ -17,6 +17,7 @@ from channelscope.sources.videos import clean_videos, tag_videos, videos_quarant
 __all__ = [
     "ChannelTables",
     "clean_audience",
+    "clean_audience_months",
     "clean_comments",
     "clean_videos",
     "current_daily",

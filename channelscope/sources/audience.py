@@ -29,3 +29,14 @@ def clean_audience(audience_splits: DataFrame) -> DataFrame:
         *[parse_subscribed().alias(c) if c == "is_subscribed" else F.col(c) for c in present],
         *extras,
     )
+
+
+def clean_audience_months(audience_months: DataFrame) -> DataFrame:
+    """One row per distinct export row, with the month as its first day and a boolean subscriber flag.
+
+    Rows whose month is not a calendar month written ``yyyy-MM`` are left out.
+    """
+    valid = F.col("month").rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z")
+    first_day = F.when(valid, F.concat("month", F.lit("-01")).try_cast("date"))
+    typed = audience_months.distinct().withColumns({"month": first_day, "is_subscribed": parse_subscribed()})
+    return typed.where(F.col("month").isNotNull())

@@ -16,6 +16,7 @@ from channelscope.schema import COLUMN_TYPES, bind_columns
 
 DAILY_KEY = ("external_video_id", "date")
 DAILY_COLUMNS = tuple(COLUMN_TYPES["daily_performance"])
+TIE_BREAK = ("extracted_at", "export_id", "views", "user_subscriptions_added", "user_subscriptions_removed")
 _PARSED = "_parsed_date"
 
 
@@ -44,12 +45,13 @@ def daily_quarantine(daily_performance: DataFrame) -> DataFrame:
 def latest_per_key(parsed: DataFrame, key: tuple[str, ...] = DAILY_KEY) -> DataFrame:
     """For each key, the row of the latest ``extracted_at``, ties to the larger ``export_id``.
 
-    One file may hold different rows for a key; then the larger views decide, and after them the
-    other columns that ``parsed`` has, so that the choice is deterministic.
+    One file may hold different rows for a key; then the larger views decide, after them the
+    subscriptions and then the other columns that ``parsed`` has. A report that reads views alone, or
+    views and subscriptions, thus gets the numbers of the same row as one that reads everything.
     The ``row_number() <= 1`` filter lets Spark keep a partial top-1 per key on
     the map side before the shuffle.
     """
-    first = ("extracted_at", "export_id", "views")
+    first = [c for c in TIE_BREAK if c in parsed.columns]
     rest = [c for c in parsed.columns if c not in key and c not in first]
     order = [F.col(c).desc_nulls_last() for c in (*first, *rest)]
     w = Window.partitionBy(*key).orderBy(*order)

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("video_totals", "audience_splits", "daily_performance", "video_comments", "export_files", "country_codes")
+TABLES = ("video_totals", "audience_splits", "audience_months", "daily_performance", "video_comments", "export_files", "country_codes")
 
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
