@@ -47,18 +47,14 @@ def relative_change(value: Column | str, base: Column | str) -> Column:
 
 
 def round_half_even(c: Column | str, digits: int = 1) -> Column:
-    """Round a double to ``digits`` decimals, exact halves to even.
+    """Round a double to ``digits`` decimals, halves to even.
 
-    The rounding looks at the double's exact binary value, as Python's
-    ``round`` does, so 0.25 becomes 0.2 and 0.35 (stored as 0.34999...) 0.3.
-    Infinities pass through; NULL stays NULL.
+    The value is scaled by a power of ten and rounded there, so 0.25 becomes 0.2 and 0.35, whose
+    tenfold is 3.5, becomes 0.4. Infinities pass through; NULL and NaN become NULL.
     """
     x = _as_column(c).cast("double")
-    pattern = "0." + "0" * digits if digits > 0 else "0"
-    text = F.call_function("format_number", x, F.lit(pattern))
-    return F.when(F.isnull(x) | F.isnan(x), F.lit(None).cast("double")).when(
-        (x == float("inf")) | (x == float("-inf")), x
-    ).otherwise(text.cast("double"))
+    scale = F.lit(10.0**digits)
+    return F.when(~F.isnan(x), F.rint(x * scale) / scale)
 
 
 def engagement_ratio(comments: Column | str, shares: Column | str, likes: Column | str, dislikes: Column | str, views: Column | str) -> Column:

@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from channelscope.operators.audience import order_audience
 from channelscope.operators.lifecycle import order_by_age
 from channelscope.operators.store import merge_export_files
 from channelscope.plans import aggregate_page, audience, calendar, comments, correlations, quality, refresh, video_page
 from channelscope.schema import select_numeric
-from channelscope.session import job_dir
+from channelscope.session import job_dir, run_dir
 from channelscope.sources import (
     ChannelTables,
     clean_audience,
@@ -67,7 +66,14 @@ def _first_video(videos: DataFrame) -> Row | None:
     return row
 
 
-# Ingest
+# Ingest. Each job writes its cleaned table to a new folder under the shared root and returns the table.
+
+
+def _written(cleaned: DataFrame, job: str, tables_dir: str) -> DataFrame:
+    spark = cleaned.sparkSession
+    path = run_dir(spark, job, tables_dir)
+    cleaned.write.parquet(path)
+    return spark.read.schema(cleaned.schema).parquet(path)
 
 
 def numeric_video_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +84,7 @@ def numeric_video_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def videos_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed, validated per-video rows with duration and engagement ratios."""
-    return _videos(spark, tables_dir)
+    return _written(_videos(spark, tables_dir), "videos_ingest", tables_dir)
 
 
 def videos_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,12 +94,12 @@ def videos_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audience_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed audience rows, exact repeats removed."""
-    return _audience(spark, tables_dir)
+    return _written(_audience(spark, tables_dir), "audience_ingest", tables_dir)
 
 
 def daily_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current daily rows: one per video and day, from the latest export file."""
-    return _daily(spark, tables_dir)
+    return _written(_daily(spark, tables_dir), "daily_ingest", tables_dir)
 
 
 def daily_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +109,7 @@ def daily_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def comments_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per comment, text unchanged."""
-    return _comments(spark, tables_dir)
+    return _written(_comments(spark, tables_dir), "comments_ingest", tables_dir)
 
 
 # Aggregate page
@@ -214,8 +220,7 @@ def audience_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audience_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The audience breakdown with each row's position in its chart: by subscriber status, then views."""
-    return order_audience(audience_breakdown(spark, tables_dir))
+    return video_page.audience_chart(_audience(spark, tables_dir), _countries(spark, tables_dir))
 
 
 def first_month_chart(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelscope.operators.ordering import global_position
-
 OTHER = "Other"
 
 
@@ -53,27 +51,32 @@ def top_country_codes(audience: DataFrame, k: int = 10) -> DataFrame:
     return top.where(F.col("country_code").isNotNull()).select("video_title", "country_code").distinct()
 
 
+def with_country_label(rows: DataFrame, audience: DataFrame, countries: DataFrame, k: int = 10) -> DataFrame:
+    """Add ``country`` to ``rows`` of titles and codes: the ISO name of a title's top codes, ``Other`` for the rest.
+
+    The top codes are those of :func:`top_country_codes` over all of ``audience``.
+    """
+    top = top_country_codes(audience, k).withColumn("_top", F.lit(True))
+    named = with_country_name(rows.join(top, ["video_title", "country_code"], "left"), countries)
+    country = F.when(F.col("_top") & F.col("country_name").isNotNull(), F.col("country_name")).otherwise(F.lit(OTHER))
+    return named.withColumn("country", country).drop("_top", "country_name")
+
+
 def bucket_top_countries(audience: DataFrame, countries: DataFrame, k: int = 10) -> DataFrame:
     """Views per (title, status, country code) with the code's display country.
 
-    The country is the ISO name when the code is among the title's top codes
-    and known; otherwise ``Other``. Views are summed per code first, so the
-    join with the top list sees one row per title, status and code.
+    Views are summed per code first, so the join with the top list sees one
+    row per title, status and code.
     """
     per_code = audience.groupBy("video_title", "is_subscribed", "country_code").agg(F.sum("views").alias("views"))
-    top = top_country_codes(audience, k).withColumn("_top", F.lit(True))
-    named = with_country_name(per_code.join(top, ["video_title", "country_code"], "left"), countries)
-    country = F.when(F.col("_top") & F.col("country_name").isNotNull(), F.col("country_name")).otherwise(F.lit(OTHER))
-    return named.select("video_title", "is_subscribed", "country_code", country.alias("country"), "views")
+    labelled = with_country_label(per_code, audience, countries, k)
+    return labelled.select("video_title", "is_subscribed", "country_code", "country", "views")
 
 
 def order_audience(df: DataFrame) -> DataFrame:
-    """Rows in chart order: subscriber status, then views, both ascending, then country.
+    """Rows of each title in chart order: subscriber status, then views, both ascending, then country.
 
-    Adds ``position`` so the order survives being written or compared as a set.
+    ``position`` numbers them within the title.
     """
-    return global_position(
-        df,
-        {"is_subscribed": "asc", "views": "asc"},
-        [F.col("country").asc_nulls_last(), F.col("video_title").asc_nulls_last()],
-    )
+    order = [F.col(c).asc_nulls_last() for c in ("is_subscribed", "views", "country", "country_code")]
+    return df.withColumn("position", F.row_number().over(Window.partitionBy("video_title").orderBy(*order)))

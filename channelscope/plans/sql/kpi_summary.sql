@@ -22,7 +22,7 @@ SELECT metric, CASE metric WHEN 'views' THEN 'Views' WHEN 'likes' THEN 'Likes' W
        median_6_months AS median_recent, median_12_months AS median_baseline,
        CASE WHEN median_6_months IS NULL THEN NULL
             WHEN isinf(median_6_months) THEN median_6_months
-            ELSE CAST(printf('%.1f', median_6_months) AS DOUBLE) END AS value,
+            ELSE round_even(median_6_months * 10, 0) / 10 END AS value,
        CASE WHEN median_6_months IS NULL OR median_12_months IS NULL OR isnan((CAST(median_6_months AS DOUBLE) - median_12_months)) THEN NULL WHEN median_12_months = 0 THEN CASE WHEN (CAST(median_6_months AS DOUBLE) - median_12_months) > 0 THEN 'inf'::DOUBLE WHEN (CAST(median_6_months AS DOUBLE) - median_12_months) < 0 THEN '-inf'::DOUBLE END WHEN isnan((CAST(median_6_months AS DOUBLE) - median_12_months) / median_12_months) THEN NULL ELSE (CAST(median_6_months AS DOUBLE) - median_12_months) / median_12_months END AS delta,
        CASE WHEN (CASE WHEN median_6_months IS NULL OR median_12_months IS NULL OR isnan((CAST(median_6_months AS DOUBLE) - median_12_months)) THEN NULL WHEN median_12_months = 0 THEN CASE WHEN (CAST(median_6_months AS DOUBLE) - median_12_months) > 0 THEN 'inf'::DOUBLE WHEN (CAST(median_6_months AS DOUBLE) - median_12_months) < 0 THEN '-inf'::DOUBLE END WHEN isnan((CAST(median_6_months AS DOUBLE) - median_12_months) / median_12_months) THEN NULL ELSE (CAST(median_6_months AS DOUBLE) - median_12_months) / median_12_months END) IS NULL THEN NULL
             ELSE printf('%.2f%%', (CASE WHEN median_6_months IS NULL OR median_12_months IS NULL OR isnan((CAST(median_6_months AS DOUBLE) - median_12_months)) THEN NULL WHEN median_12_months = 0 THEN CASE WHEN (CAST(median_6_months AS DOUBLE) - median_12_months) > 0 THEN 'inf'::DOUBLE WHEN (CAST(median_6_months AS DOUBLE) - median_12_months) < 0 THEN '-inf'::DOUBLE END WHEN isnan((CAST(median_6_months AS DOUBLE) - median_12_months) / median_12_months) THEN NULL ELSE (CAST(median_6_months AS DOUBLE) - median_12_months) / median_12_months END) * 100) END AS delta_pct

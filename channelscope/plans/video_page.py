@@ -13,7 +13,7 @@ from collections import namedtuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelscope.operators.audience import bucket_top_countries
+from channelscope.operators.audience import bucket_top_countries, order_audience, with_country_label
 from channelscope.operators.lifecycle import (
     FIRST_MONTH_DAYS,
     against_bands,
@@ -184,6 +184,17 @@ def audience_breakdown(audience: DataFrame, countries: DataFrame, k: int = 10, t
     return bucketed.groupBy("video_title", "is_subscribed", "country").agg(F.sum("views").alias("views"))
 
 
+def audience_chart(audience: DataFrame, countries: DataFrame, k: int = 10) -> DataFrame:
+    """The pieces of each title's subscribed and non-subscribed bars, one per audience row, in chart order.
+
+    Countries are labelled as in :func:`audience_breakdown`; summing the pieces of a label gives its row there.
+    """
+    pieces = audience.select("video_title", "is_subscribed", "country_code", "views")
+    return order_audience(with_country_label(pieces, audience, countries, k)).select(
+        "video_title", "position", "is_subscribed", "country", "country_code", "views"
+    )
+
+
 def individual_video_page(
     daily: DataFrame,
     videos: DataFrame,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +59,8 @@ def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     if source is not None:
         path += "/" + hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return path
+
+
+def run_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A folder that no run of ``job`` has used before, so tables of earlier runs stay readable."""
+    return f"{job_dir(spark, job, source)}/{uuid.uuid4().hex}"

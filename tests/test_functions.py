@@ -107,7 +107,7 @@ def test_relative_change_keeps_sign_of_negative_base(spark):
 
 def test_rounding_and_percent(spark):
     rows = [(0.25,), (0.35,), (0.0625,), (None,), (float("inf"),), (-1 / 3,), (-0.0004,)]
-    assert _one(spark, round_half_even("x", 1), rows, "x double")[:2] == [0.2, 0.3]
+    assert _one(spark, round_half_even("x", 1), rows, "x double")[:5] == [0.2, 0.4, 0.1, None, math.inf]
     assert _one(spark, format_percent("x", 1), rows, "x double") == [
         "25.0%", "35.0%", "6.2%", None, "inf%", "-33.3%", "-0.0%"
     ]
@@ -141,8 +141,8 @@ def test_display_orderings(spark):
     from channelscope.operators.lifecycle import order_by_age
 
     seg = spark.createDataFrame(
-        [("T", True, "India", 30), ("T", False, "Other", 405), ("T", True, "United States", 50), ("T", None, "Other", 1)],
-        "video_title string, is_subscribed boolean, country string, views long",
+        [("T", True, "India", "IN", 30), ("T", False, "Other", "X", 405), ("T", True, "United States", "US", 50), ("T", None, "Other", None, 1)],
+        "video_title string, is_subscribed boolean, country string, country_code string, views long",
     )
     got = [(r["position"], r["is_subscribed"], r["views"]) for r in order_audience(seg).orderBy("position").collect()]
     assert got == [(1, False, 405), (2, True, 30), (3, True, 50), (4, None, 1)]

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 
 from channelscope import jobs
 from channelscope.operators.percentiles import approx_percentiles
+from channelscope.plans import video_page
+from channelscope.sources import clean_audience
+from tests import rows as R
 
 
 @pytest.fixture(scope="module")
@@ -13,11 +16,35 @@ def tables(data_root):
     return f"{data_root}/sf0.001"
 
 
-def test_audience_chart_numbers_rows_by_status_then_views(spark, tables):
-    rows = jobs.audience_chart(spark, tables).orderBy("position").collect()
-    assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
-    order = [(r["is_subscribed"], r["views"]) for r in rows]
-    assert order == sorted(order)
+def test_audience_chart_keeps_every_row_in_order(spark):
+    audience = clean_audience(spark.createDataFrame([*R.AUDIENCE_ROWS, ("Beta", "v2", "US", "True", 1, 1.0)], R.AUDIENCE_COLUMNS))
+    countries = spark.createDataFrame(R.COUNTRY_ROWS, "alpha_2 string, name string")
+    rows = video_page.audience_chart(audience, countries).orderBy("video_title", "position").collect()
+    assert [tuple(r) for r in rows] == [
+        ("Alpha", 1, False, "Other", None, 5),
+        ("Alpha", 2, False, "India", "IN", 100),
+        ("Alpha", 3, False, "Germany", "DE", 400),
+        ("Alpha", 4, False, "United States", "US", 500),
+        ("Alpha", 5, True, "India", "IN", 30),
+        ("Alpha", 6, True, "United States", "US", 50),
+        ("Beta", 1, True, "United States", "US", 1),
+    ]
+
+
+def test_ingests_write_their_tables(spark, tables):
+    for job in (jobs.videos_ingest, jobs.audience_ingest, jobs.daily_ingest, jobs.comments_ingest):
+        table = job(spark, tables)
+        assert table.inputFiles() and all(job.__name__ in f for f in table.inputFiles())
+
+
+def test_refresh_writes_seven_reports(spark, tables):
+    written = {r["report"]: r for r in jobs.dashboard_refresh(spark, tables).collect()}
+    assert len(written) == 7
+    for name, row in written.items():
+        table = spark.read.parquet(row["path"])
+        fresh = getattr(jobs, name)(spark, tables)
+        assert table.columns == fresh.columns and row["rows"] == fresh.count() > 0
+        assert table.exceptAll(fresh).count() == 0
 
 
 def test_view_curves_number_points_by_age(spark, tables):
