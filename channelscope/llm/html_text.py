@@ -7,8 +7,8 @@ elements around the article or most of the page's text.
 Every remaining node gets a density: its characters per tag, lowered by the
 share of them that sits in links. The subtree whose children's densities add
 up to the most is the core of the article; it grows to those ancestors below
-the body that are at least as dense as the body itself, so headings and
-paragraphs next to the core stay.
+the body that are at least as dense as the body itself. Beside the path from there to the body,
+other parts of the article stay too: whatever is not a list of links.
 """
 
 from __future__ import annotations
@@ -93,6 +93,7 @@ def parse(page: str) -> Node:
     """The page's tree; elements left open are closed where HTML closes them."""
     root = node = Node("html", None)
     articles = 0
+    open_tags: Counter[str] = Counter()
     at = 0
     while at < len(page):
         m = _MARKUP.search(page, at)
@@ -106,13 +107,13 @@ def parse(page: str) -> Node:
         if not tag:
             continue
         if m[1] or m[4]:
-            found = node
-            while found is not None and found.tag != tag:
-                found = found.parent
-            if found is not None and found.parent is not None:
-                while node is not found.parent:
-                    articles -= node.tag == "article"
-                    node = node.parent
+            # A stray end tag must not climb the tree.
+            while open_tags[tag]:
+                found, node = node, node.parent
+                open_tags[found.tag] -= 1
+                articles -= found.tag == "article"
+                if found.tag == tag:
+                    break
             continue
         if tag in ("html", "body"):
             continue
@@ -127,17 +128,20 @@ def parse(page: str) -> Node:
         closes = frozenset({"p"}) if tag in BLOCKS else _CLOSED_BY_SAME.get(tag, frozenset())
         if tag in _CLOSED_BY_SAME:
             closes |= _CLOSED_BY_SAME[tag]
-        if closes:
+        if any(open_tags[t] for t in closes):
             found = node
             while found is not None and found.tag not in closes and found.tag not in _SCOPES:
                 found = found.parent
             if found is not None and found.tag in closes and found.parent is not None:
-                node = found.parent
+                while node is not found.parent:
+                    open_tags[node.tag] -= 1
+                    node = node.parent
         child = Node(tag, node, _is_boilerplate(tag, attributes, articles > 0))
         child.names, child.sure = _boilerplate_names(tag, attributes)
         node.children.append(child)
         if not attributes.endswith("/") or tag in BLOCKS:
             node = child
+            open_tags[tag] += 1
             articles += tag == "article"
     _drop_by_name(root)
     return root
@@ -231,17 +235,26 @@ def _measure(root: Node) -> list[Node]:
     return nodes
 
 
-def main_subtree(root: Node) -> Node:
+def mark_article(root: Node) -> None:
+    """Find the densest subtree and drop the lists of links beside it and its ancestors.
+
+    A page whose body is densest has no such surroundings; there the lists go from the body itself.
+    """
     nodes = _measure(root)
     best = max(nodes, key=lambda n: sum(c.density for c in n.children if isinstance(c, Node) and not c.dropped))
-    if not any(isinstance(c, Node) and c.density > 0 for c in best.children if isinstance(c, Node) and not c.dropped):
-        return root
+    if not any(c.density > 0 for c in best.children if isinstance(c, Node) and not c.dropped):
+        return
     chosen = node = best
     while node.parent is not None:
         node = node.parent
         if node.parent is not None and (node.density >= root.density or node.tag in ("article", "main")):
             chosen = node
-    return chosen
+    inside, node = chosen, chosen.parent or chosen
+    while node is not None:
+        for beside in node.children:
+            if isinstance(beside, Node) and beside is not inside and not beside.dropped:
+                beside.dropped = beside.link_tags > 1 and 2 * beside.link_chars > beside.chars
+        inside, node = node, node.parent
 
 
 def _blocks(root: Node) -> list[str]:
@@ -279,7 +292,9 @@ def extract_text(page: str | None) -> str:
     """
     if not page:
         return ""
-    return "\n\n".join(_blocks(main_subtree(parse(page))))
+    root = parse(page)
+    mark_article(root)
+    return "\n\n".join(_blocks(root))
 
 
 def main_text(page: Column) -> Column:

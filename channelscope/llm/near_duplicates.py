@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from channelscope.llm.common import stored
 from channelscope.llm.components import connected_components
-from channelscope.llm.words import mixed, shingles
+from channelscope.llm.words import forget_words, mixed, shingles
 
 BANDS, BAND_ROWS = 25, 5
 # A band with up to so many members is compared pair by pair.
@@ -70,6 +70,7 @@ def _sketches(documents: DataFrame, n_words: int) -> DataFrame:
                 else:
                     rows.append((doc_id, 0, None, None))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_hash", "bands"]).astype({"doc_id": "Int64"})
+        forget_words()
 
     rows = documents.select("doc_id", "text").mapInPandas(
         sketch, "doc_id long, n_shingles long, set_hash binary, bands array<long>"
@@ -91,6 +92,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -
                 both = len(first) + len(second) - len(np.union1d(first, second))
                 keep.append(100 * both >= percent * (len(first) + len(second) - both))
             yield batch.loc[keep, ["a", "b"]]
+        forget_words()
 
     joined = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"

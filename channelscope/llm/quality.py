@@ -25,6 +25,9 @@ HASH_BITS = 20
 _MASK = (1 << HASH_BITS) - 1
 _RUNS = re.compile(r"([^\W\d_])(?:[^\W\d_])*|\d+|(.)\2*", re.DOTALL)
 _MEMO_LIMIT = 200_000
+_LONGEST_REMEMBERED = 64
+# Chinese and Japanese characters stand for words, which no spaces part.
+_UNSPACED = re.compile("[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
 
 
 def word_shape(word: str) -> str:
@@ -38,20 +41,18 @@ def word_shape(word: str) -> str:
             return s[0]
         return "A" if len(s) > 1 and s.isupper() else "Aa" if s[0].isupper() else "a"
 
-    return _RUNS.sub(run, word[:64])
+    return _RUNS.sub(run, word)
 
 
 class _Vocabulary(dict):
     """Word to (shape number, word feature), remembered for frequent words."""
 
-    def __init__(self) -> None:
-        self.shapes: dict[str, int] = {}
-
     def __missing__(self, word: str) -> tuple[int, int]:
-        if len(self) >= _MEMO_LIMIT:
-            self.clear()
-        shape = zlib.crc32(word_shape(word).encode()) >> 8
-        self[word] = found = (shape, zlib.crc32(b"w" + word.lower().encode()) & _MASK)
+        found = (zlib.crc32(word_shape(word).encode()) >> 8, zlib.crc32(b"w" + word.lower().encode()) & _MASK)
+        if len(word) <= _LONGEST_REMEMBERED:
+            if len(self) >= _MEMO_LIMIT:
+                self.clear()
+            self[word] = found
         return found
 
 
@@ -60,6 +61,8 @@ _VOCABULARY = _Vocabulary()
 
 def indicators(text: str) -> np.ndarray:
     """The distinct features of ``text``, as numbers below ``2 ** HASH_BITS``."""
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", text)
     words = text.split()
     if not words:
         return np.empty(0, dtype=np.int64)

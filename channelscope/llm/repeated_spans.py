@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelscope.llm.common import stored
@@ -318,3 +318,13 @@ def repeated_spans(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
         "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
         + "".join(f", `{c}` string" for c in carry),
     )
+
+
+def whole_characters(kept: Column) -> Column:
+    """The bytes left of a text as text, without the characters that a cut went through."""
+
+    @F.pandas_udf("string")
+    def read(parts: pd.Series) -> pd.Series:
+        return pd.Series([None if p is None else bytes(p).decode("utf-8", "ignore") for p in parts], dtype=object)
+
+    return read(kept)

@@ -14,6 +14,7 @@ import hashlib
 import heapq
 import re
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,6 +29,18 @@ _REMEMBERED = 250_000
 _LONGEST_REMEMBERED = 64
 
 
+def _portions(texts: list[str]) -> Iterator[list[str]]:
+    """``texts`` in portions of about two million characters, so that lists of cuts and ids stay small."""
+    at = 0
+    while at < len(texts):
+        stop, size = at, 0
+        while stop < len(texts) and size < 2_000_000:
+            size += len(texts[stop])
+            stop += 1
+        yield texts[at:stop]
+        at = stop
+
+
 @dataclass
 class PieceModel:
     """A merge-type vocabulary, read from the bytes of its ``.model`` file."""
@@ -140,14 +153,8 @@ class PieceModel:
         self.prepare()
         begin, end = (np.array([i], dtype="<u4").tobytes() for i in (self.bos, self.eos))
         found: list[np.ndarray] = []
-        at = 0
-        while at < len(texts):
-            # A few million characters at a time keep the lists of cuts small.
-            stop, size = at, 0
-            while stop < len(texts) and size < 2_000_000:
-                size += len(texts[stop])
-                stop += 1
-            cuts = [self.cuts.findall(self.library.normalize(t)) for t in texts[at:stop]]
+        for portion in _portions(texts):
+            cuts = [self.cuts.findall(self.library.normalize(t)) for t in portion]
             needed = set().union(*cuts)
             if len(self.known) + len(needed) > _REMEMBERED:
                 self.known = {c: b for c, b in self.known.items() if c in needed}
@@ -157,7 +164,6 @@ class PieceModel:
             for c in needed:
                 if len(c) > _LONGEST_REMEMBERED:
                     del known[c]
-            at = stop
         return found
 
     def decode(self, ids: np.ndarray) -> str:
@@ -192,9 +198,11 @@ def tokenised(model: PieceModel, text: Column) -> Column:
     """Per text: its ``ids`` with begin and end ids, and the ``text`` decoded from them."""
 
     @F.pandas_udf("ids array<int>, text string")
-    def both(texts: pd.Series) -> pd.DataFrame:
-        ids = model.encode_batch(texts.fillna("").tolist())
-        return pd.DataFrame({"ids": [i.astype(np.int32) for i in ids], "text": [model.decode(i) for i in ids]})
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for texts in _portions(batch.fillna("").tolist()):
+                ids = model.encode_batch(texts)
+                yield pd.DataFrame({"ids": [i.astype(np.int32) for i in ids], "text": [model.decode(i) for i in ids]})
 
     return both(text)
 

@@ -112,7 +112,14 @@ class ToxicityModel:
                     best[start] = weight
         if not best:
             return 0.0
-        total = sum(w for at, w in best.items() if not any(a <= at <= b for a, b in excused))
+        excused.sort()
+        total, passed, reach = 0.0, 0, -1
+        for at, weight in sorted(best.items()):
+            while passed < len(excused) and excused[passed][0] <= at:
+                reach = max(reach, excused[passed][1])
+                passed += 1
+            if at > reach:
+                total += weight
         return math.log1p(100 * total / len(folded.split()))
 
     def score(self, texts: pd.Series) -> np.ndarray:

@@ -20,6 +20,11 @@ class _Hashes(dict):
 _HASHES = _Hashes()
 
 
+def forget_words() -> None:
+    """Free the remembered words; a Python worker outlives its task and would keep them."""
+    _HASHES.clear()
+
+
 def word_hashes(text: str) -> np.ndarray:
     """One hash per word: A-Z in lower case, words parted by ASCII white space."""
     words = text.encode().lower().split()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ import pytest
 from channelscope.llm.elias_fano import EliasFano, packed, unpacked
 from channelscope.llm.html_text import extract_text
 from channelscope.llm.ngram_model import _restored, build_trie, look_up
-from channelscope.llm.quality import fit_linear_svm, word_shape
+from channelscope.llm.quality import fit_linear_svm, indicators, word_shape
 from channelscope.llm.sentencepiece_bpe import PieceModel
 from channelscope.llm.toxicity import ToxicityModel, fold
 from channelscope.llm.warc import WarcError, build_record, page_of_record, read_archive, write_archive
@@ -49,6 +50,49 @@ def test_article_in_several_widgets():
     assert extract_text(f"<div>{page}</div><div class=sidebar>Menu</div>") == "\n\n".join(text)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<h1>{}</h1><div><p>{}</p><p>{}</p></div>",
+        "<p>{}</p><div><p>{}</p><p>{}</p></div>",
+        "<div><p>{}</p><p>{}</p></div><div><p>{}</p></div>",
+        "<article><p>{}</p><p>{}</p></article><article><p>{}</p></article>",
+        "<div>{}<div><div><p>{}</p></div><section><p>{}</p></section></div></div>",
+    ],
+)
+def test_all_parts_of_an_article_stay(page):
+    # Pages made up for the test.
+    text = ["The river rises", "It rose by two metres in one night, and nobody was hurt.", "Repairs of the bridge begin in May, says the mayor."]
+    links = "<div>" + "".join(f"<a href=/{i}>Another story {i}</a>" for i in range(9)) + "</div>"
+    body = page.format(*text)
+    assert extract_text(f"<body><nav>Menu</nav>{body}{links}</body>") == "\n\n".join(text)
+
+
+def test_stray_end_tags_cost_little():
+    started = time.perf_counter()
+    assert extract_text("<p>" + "<span>" * 20_000 + "</b>" * 100_000 + "text") == "text"
+    assert time.perf_counter() - started < 5
+
+
+def test_exception_phrases_in_long_texts():
+    # Terms and texts made up for the test.
+    model = ToxicityModel({"trash": 3.0})
+    once = model.rate("trash " + "word " * 99)
+    assert once > 0 and model.rate("trash can " + "word " * 98) == 0.0
+    started = time.perf_counter()
+    assert model.rate("trash can " * 100_000) == 0.0
+    assert time.perf_counter() - started < 5
+
+
+def test_quality_features_cover_whole_words():
+    long = "a" * 70 + "-" * 10
+    assert word_shape(long + "x") != word_shape(long + "7")
+    assert set(indicators("x" * 100 + "1")) != set(indicators("x" * 100 + "2"))
+    # Words of a text without spaces count one by one.
+    assert len(indicators("質の高い文章")) > len(indicators("質質質"))
+    assert len(indicators("")) == 0
+
+
 @pytest.mark.parametrize("page", [None, "", "   ", "<", "<p", "<!-- never closed", "<script>x", "<nav>menu</nav>"])
 def test_pages_without_text(page):
     assert extract_text(page) in ("", "<")
