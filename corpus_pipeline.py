@@ -15,7 +15,7 @@ from channelscope.llm.common import new_folder
 from channelscope.llm.decontamination import benchmark_overlap
 from channelscope.llm.near_duplicates import near_duplicates
 from channelscope.llm.queries import fitted_toxicity, piece_model
-from channelscope.llm.repeated_spans import repeated_spans
+from channelscope.llm.repeated_spans import repeated_spans, whole_characters
 from channelscope.llm.sentencepiece_bpe import tokenised
 from channelscope.llm.toxicity import toxicity_score
 from channelscope.sources.tables import read_table
@@ -37,9 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the bytes of passages that occur earlier; characters cut in half go too."""
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     left = repeated_spans(docs, carry=("lang", "source"))
-    return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    return left.withColumn("text", whole_characters(F.col("kept"))).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
