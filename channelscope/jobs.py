@@ -9,12 +9,12 @@ under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope.operators.lifecycle import order_by_age
 from channelscope.operators.store import merge_export_files
-from channelscope.plans import aggregate_page, audience, calendar, comments, correlations, quality, refresh, video_page
+from channelscope.plans import aggregate_page, audience, calendar, commenters, comments, correlations, quality, refresh, trends, video_page
 from channelscope.schema import select_numeric
 from channelscope.session import job_dir, run_dir
 from channelscope.sources import (
@@ -227,12 +227,31 @@ def first_month_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return video_page.first_month_chart(_daily_views(spark, tables_dir), _videos(spark, tables_dir))
 
 
-def first_week_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _latest_day(spark: SparkSession, tables_dir: str) -> Column:
     # Every date that can be read has a current row, so the latest one needs no de-duplication.
-    latest = parse_daily(read_table(spark, tables_dir, "daily_performance")).agg(F.max("date")).scalar()
+    return parse_daily(read_table(spark, tables_dir, "daily_performance")).agg(F.max("date")).scalar()
+
+
+def first_week_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    latest = _latest_day(spark, tables_dir)
     return video_page.first_week_forecast(_daily_views(spark, tables_dir), _videos(spark, tables_dir), latest)
 
 
+def next_month_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    latest = _latest_day(spark, tables_dir)
+    return trends.next_month_forecast(_daily_views(spark, tables_dir), _videos(spark, tables_dir), latest)
+
+
+def revived_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.revived_videos(_daily_views(spark, tables_dir), _videos(spark, tables_dir))
+
+
+def title_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    columns = ("views", "user_subscriptions_added", "user_subscriptions_removed", "video_title")
+    daily = current_daily(read_table(spark, tables_dir, "daily_performance"), columns=columns)
+    return trends.title_change_effect(daily, _videos(spark, tables_dir))
+
+
 def view_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every video's points of its first-month curve, numbered by age."""
     return order_by_age(view_comparison(spark, tables_dir))
@@ -269,6 +288,11 @@ def audience_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.audience_mix_by_month(clean_audience_months(read_table(spark, tables_dir, "audience_months")))
 
 
+def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    months = clean_audience_months(read_table(spark, tables_dir, "audience_months"))
+    return audience.monthly_revenue(months, _videos(spark, tables_dir))
+
+
 def audience_watch_time_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.audience_watch_time_by_country(_audience(spark, tables_dir), _countries(spark, tables_dir))
 
@@ -322,6 +346,15 @@ def comment_activity_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comments.comment_activity_by_age(_comments(spark, tables_dir), _videos(spark, tables_dir))
 
 
+def commenter_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Copies of a comment change nothing here, so the export needs no de-duplication.
+    return commenters.commenter_retention(read_table(spark, tables_dir, "video_comments"))
+
+
+def copying_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return commenters.copying_accounts(_comments(spark, tables_dir))
+
+
 def monthly_channel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploads, views, net subscribers and comments of every month."""
     daily = _daily_subscriptions(spark, tables_dir)

@@ -100,3 +100,19 @@ def audience_mix_by_month(audience_months: DataFrame) -> DataFrame:
         F.try_divide("views", "_total").alias("share"),
         F.try_divide(views_before, F.col("_total_before")).alias("previous_share"),
     )
+
+
+def monthly_revenue(audience_months: DataFrame, videos: DataFrame) -> DataFrame:
+    """Per month and month of upload, the videos watched, their views and revenue, and the share of the month's revenue.
+
+    A video earns its revenue per thousand views; one without such a figure earns nothing but still counts in videos and
+    views. Views of unknown videos are left out. The share is NULL in a month without revenue.
+    """
+    watched = audience_months.groupBy("month", "external_video_id").agg(F.sum("views").alias("views"))
+    uploads = videos.select("video", "rpm_in_usd", F.trunc("video_publish_time", "month").alias("upload_month"))
+    earned = F.coalesce(F.nanvl("rpm_in_usd", F.lit(0.0)), F.lit(0.0)) * F.col("views") / 1000
+    report = watched.join(uploads, F.col("external_video_id") == F.col("video")).groupBy("month", "upload_month").agg(
+        F.count("*").alias("videos"), F.sum("views").alias("views"), F.sum(earned).alias("revenue_usd")
+    )
+    total = F.sum("revenue_usd").over(Window.partitionBy("month"))
+    return report.withColumn("share", F.try_divide("revenue_usd", total))
