@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from channelscope.operators.lifecycle import order_by_age
 from channelscope.operators.store import merge_export_files
-from channelscope.plans import aggregate_page, audience, calendar, commenters, comments, correlations, quality, refresh, trends, video_page
+from channelscope.plans import aggregate_page, audience, calendar, commenters, comments, correlations, quality, refresh, sentiment, trends, video_page
 from channelscope.schema import select_numeric
 from channelscope.session import job_dir, run_dir
 from channelscope.sources import (
@@ -355,6 +355,10 @@ def copying_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return commenters.copying_accounts(_comments(spark, tables_dir))
 
 
+def comment_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sentiment.comment_sentiment(_comments(spark, tables_dir))
+
+
 def monthly_channel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploads, views, net subscribers and comments of every month."""
     daily = _daily_subscriptions(spark, tables_dir)

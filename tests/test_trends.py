@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from channelscope import jobs
-from channelscope.plans import audience, commenters, trends
+from channelscope.plans import audience, commenters, sentiment, trends
 from channelscope.sources import clean_audience_months, clean_comments, clean_videos, current_daily
 from tests import rows as R
 
@@ -123,3 +123,16 @@ def test_revenue_by_upload_month(spark):
         (dt.date(2022, 3, 1), dt.date(2022, 3, 1), 1, 2000, 5.0, 0.5),
         (dt.date(2022, 4, 1), dt.date(2022, 1, 1), 1, 5, 0.0, None),
     ]
+
+
+def test_sentiment_by_marks_and_learned_words(spark):
+    texts = [("a", "THANKS, great!"), ("a", "boring and useless"), ("a", "とても分かりやすい"), ("a", "greatest badge"), ("a", "great but boring"), ("a", None), ("a", ""), (None, "great")]
+    # "blorvo" and "quimpt" are made-up words of a language that has no marks of its own.
+    texts += [("b", f"blorvo x{i} ❤️") for i in range(40)] + [("c", f"quimpt y{i} 👎") for i in range(40)]
+    texts += [("d", "blorvo"), ("d", "Quimpt!"), ("d", "blorvo quimpt"), ("d", "x1")]
+    rows = [(str(i), v, "u", t, "2022-01-01T00:00") for i, (v, t) in enumerate(texts)]
+    got = {r["vid_id"]: r for r in sentiment.comment_sentiment(comments_of(spark, rows)).collect()}
+    counts = {v: tuple(r[c] for c in ("comments", "favourable", "critical", "neither")) for v, r in got.items()}
+    assert counts == {"a": (7, 2, 1, 4), "b": (40, 40, 0, 0), "c": (40, 0, 40, 0), "d": (4, 1, 1, 2)}
+    assert got["d"]["neither_share"] == 0.5
+    assert sentiment.comment_sentiment(comments_of(spark, rows[:0])).collect() == []
