@@ -131,3 +131,26 @@ def test_first_month_state_keeps_counts_next_to_gaps(spark, scratch):
         start_first_month_stream(spark, f"{landing}/*", videos, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     got = sorted((r["days_published"], r["views"], r["cum_views"]) for r in current_curves(spark, f"{scratch}/out").collect())
     assert got == [(0, 10, 10), (1, None, 10), (2, 7, 17)]
+
+
+def _many_exports(spark, n):
+    """Made-up exports, each with a day of its own and the same day restated."""
+    rows = []
+    for i in range(1, n + 1):
+        at = R.T2 + dt.timedelta(hours=i)
+        rows += [R.daily(f"2022-09-{i:02d}", "v1", "Alpha", i, export_id=i, extracted_at=at)]
+        rows += [R.daily("2022-08-31", "v1", "Alpha", 100 + i, export_id=i, extracted_at=at)]
+    return spark.createDataFrame(rows, R.DAILY_COLUMNS)
+
+
+def test_upsert_passes_do_not_grow_with_the_number_of_files(spark, scratch):
+    jobs = {}
+    for n in (2, 14):
+        raw = _many_exports(spark, n)
+        spark.sparkContext.setJobGroup(f"{scratch}-{n}", "upsert")
+        merged = merge_export_files(spark, raw, f"{scratch}/up-{n}")
+        jobs[n] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{scratch}-{n}"))
+        spark.sparkContext.setJobGroup("rest", "")
+        assert sorted(merged.collect()) == sorted(current_daily(raw).collect())
+        assert DailyStore(spark, f"{scratch}/up-{n}").applied_files().count() == n
+    assert jobs[14] <= jobs[2] + 6
