@@ -17,11 +17,17 @@ def export_schema(kind: str) -> StructType:
     return StructType([StructField(c, _parse_datatype_string(t), True) for c, t in COLUMN_TYPES[kind].items()])
 
 
-def read_landing(spark: SparkSession, landing_dir: str, kind: str, max_files_per_trigger: int | None = 1, file_format: str = "parquet") -> DataFrame:
+# A micro-batch has fixed costs, so it takes all files that have arrived, up to this size.
+BATCH_BYTES = 1 << 30
+
+
+def read_landing(spark: SparkSession, landing_dir: str, kind: str, max_files_per_trigger: int | None = None, file_format: str = "parquet") -> DataFrame:
     """A stream of the export files of ``kind`` dropped into ``landing_dir``."""
     reader = spark.readStream.schema(export_schema(kind))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if file_format == "csv":
         reader = reader.option("header", True).option("multiLine", kind == "video_comments").option("escape", '"')
     return reader.format(file_format).load(landing_dir)
@@ -69,7 +75,8 @@ def advance_snapshot(spark: SparkSession, root: str, name: str, batch: DataFrame
     prev_path = f"{root}/{name}_current/batch={int(batch_id) - 1}"
     # Read the batch back from its log partition rather than evaluating the
     # micro-batch (and its stateful step) a second time.
-    rows = spark.read.parquet(log).where(F.col("batch") == int(batch_id)).select(*[c.split(" ")[0] for c in schema.split(", ")])
+    logged = spark.read.schema(f"{schema}, batch bigint").parquet(log)
+    rows = logged.where(F.col("batch") == int(batch_id)).drop("batch")
     if int(batch_id) > 0 and _committed(spark, prev_path):
         prev = spark.read.parquet(prev_path)
         current = prev.join(rows.select(*key), key, "left_anti").unionByName(rows)

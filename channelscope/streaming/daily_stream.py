@@ -22,7 +22,7 @@ def start_daily_stream(
     landing_dir: str,
     store_root: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start applying the daily files in ``landing_dir`` to the store at ``store_root``."""
@@ -37,7 +37,7 @@ def start_daily_stream(
     return writer.start()
 
 
-def run_daily_stream(spark: SparkSession, landing_dir: str, store_root: str, checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def run_daily_stream(spark: SparkSession, landing_dir: str, store_root: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply every file now in ``landing_dir``, then return the compacted current table."""
     query = start_daily_stream(spark, landing_dir, store_root, checkpoint_dir, max_files_per_trigger)
     query.awaitTermination()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -154,3 +155,11 @@ def test_upsert_passes_do_not_grow_with_the_number_of_files(spark, scratch):
         assert sorted(merged.collect()) == sorted(current_daily(raw).collect())
         assert DailyStore(spark, f"{scratch}/up-{n}").applied_files().count() == n
     assert jobs[14] <= jobs[2] + 6
+
+
+def test_files_that_wait_share_a_micro_batch(spark, scratch):
+    raw = _many_exports(spark, 4)
+    _land(_files(raw), f"{scratch}/landing", 0)
+    start_daily_stream(spark, f"{scratch}/landing/*", f"{scratch}/store", f"{scratch}/ck").awaitTermination()
+    assert [f.name for f in Path(f"{scratch}/ck/commits").iterdir() if f.name.isdigit()] == ["0"]
+    assert sorted(DailyStore(spark, f"{scratch}/store").compact().collect()) == sorted(current_daily(raw).collect())
