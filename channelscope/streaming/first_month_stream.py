@@ -1,29 +1,22 @@
 """Streaming first-month curves and channel bands.
 
 Daily files stream in; each row is parsed, paired with its video from a
-fixed table of cleaned videos, and kept when its age is 0 to 30 days. State
-is kept per video: for each age the winning row (latest extracted file,
-ties to the larger export id, then the row's own values), so a late or
-restated day replaces what was there. A video's state never exceeds 31
-entries, however many files repeat its days. Every update emits the
-video's whole curve with running sums; a micro-batch writes those rows to
-its own partition of a log, and the current curve of each (video, age) is
-the one of the latest batch. A snapshot of the current curves is carried
-from batch to batch, so the channel's bands are rebuilt after each batch
-from the current curves (at most 31 rows per video), not from the log.
+fixed table of cleaned videos, and kept when its age is 0 to 30 days. The
+stream keeps one row per video and age (latest extracted file, ties to the
+larger export id, then to more views), so a late or restated day replaces
+what was there, and a video never has more than 31 of them, however many
+files repeat its days. A micro-batch writes the days it changed to its own
+partition of a log. A snapshot of the current days is carried from batch to
+batch, so the channel's bands are rebuilt after each batch from the current
+days (at most 31 rows per video), not from the log; running sums are made
+when curves are read.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from channelscope.functions import days_between, parse_daily_date
 from channelscope.operators.lifecycle import FIRST_MONTH_DAYS, view_bands
@@ -31,85 +24,12 @@ from channelscope.operators.windows import with_window_flags
 from channelscope.schema import bind_columns
 from channelscope.streaming.common import advance_snapshot, current_rows, read_landing
 
-# Ship this module's state function with its code, so executors need not
-# have the package installed to run it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The winning row of a video-day is the greatest by these columns, each
-# compared descending with missing values last.
-ORDER_COLUMNS = (
-    "extracted_us",
-    "export_id",
-    "video_title",
-    "views",
-    "video_likes_added",
-    "video_dislikes_added",
-    "user_subscriptions_added",
-    "user_subscriptions_removed",
-    "average_view_percentage",
-    "average_watch_time",
-    "user_comments_added",
-)
-STATE_COLUMNS = ("days_published",) + ORDER_COLUMNS
-STATE_SCHEMA = (
-    "days_published array<int>, extracted_us array<bigint>, export_id array<bigint>, video_title array<string>, "
-    "views array<bigint>, video_likes_added array<bigint>, video_dislikes_added array<bigint>, "
-    "user_subscriptions_added array<bigint>, user_subscriptions_removed array<bigint>, "
-    "average_view_percentage array<double>, average_watch_time array<double>, user_comments_added array<bigint>"
-)
-CURVE_SCHEMA = "video string, days_published int, views bigint, cum_views bigint, in_cohort boolean"
-CURVE_KEY = ["video", "days_published"]
-
-
-# Types of the state arrays; pandas turns integer columns with gaps into
-# floats, so values are converted back before they are stored.
-_STATE_TYPES = dict(item.split(" array<") for item in STATE_SCHEMA.split(", "))
-
-
-def _state_values(column: pd.Series, name: str) -> list:
-    kind = _STATE_TYPES[name].rstrip(">")
-    cast = {"int": int, "bigint": int, "double": float, "string": str}[kind]
-    return [None if pd.isna(x) else cast(x) for x in column.tolist()]
-
-
-def _winners(rows: pd.DataFrame) -> pd.DataFrame:
-    ranked = rows.sort_values(list(ORDER_COLUMNS), ascending=False, na_position="last", kind="mergesort")
-    return ranked.drop_duplicates("days_published", keep="first").sort_values("days_published")
-
-
-def _running_sum(views: pd.Series) -> pd.Series:
-    seen = views.notna().cumsum()
-    total = views.fillna(0).astype("int64").cumsum()
-    return total.where(seen > 0).astype("Int64")
-
-
-def update_curve(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a video's new rows into its per-age state and emit its whole curve."""
-    video = key[0]
-    new = pd.concat(list(batches), ignore_index=True)
-    in_cohort = bool(new["in_cohort"].iloc[0])
-    parts = [new[list(STATE_COLUMNS)]]
-    if state.exists:
-        saved = state.get
-        parts.insert(0, pd.DataFrame({c: list(v) for c, v in zip(STATE_COLUMNS, saved)}))
-    rows = pd.concat(parts, ignore_index=True)
-    for c in ("days_published", "extracted_us", "export_id"):
-        rows[c] = rows[c].astype("int64")
-    best = _winners(rows)
-    state.update(tuple(_state_values(best[c], c) for c in STATE_COLUMNS))
-    yield pd.DataFrame(
-        {
-            "video": video,
-            "days_published": best["days_published"].astype("int32").to_numpy(),
-            "views": best["views"].astype("Int64").to_numpy(),
-            "cum_views": _running_sum(best["views"].astype("Float64")).to_numpy(),
-            "in_cohort": in_cohort,
-        }
-    )
+DAY_SCHEMA = "video string, days_published int, views bigint, in_cohort boolean"
+DAY_KEY = ["video", "days_published"]
 
 
 def first_month_rows(stream: DataFrame, videos: DataFrame, cohort_months: int = 12) -> DataFrame:
-    """Stream rows of known videos at ages 0-30, with the columns the state needs."""
+    """Stream rows of known videos at ages 0-30, with the columns that decide between rows of a day."""
     rows = bind_columns(stream, "daily_performance")
     parsed = rows.withColumn("date", parse_daily_date("date")).where(F.col("date").isNotNull())
     flagged = with_window_flags(videos, (cohort_months,)).select(
@@ -120,17 +40,20 @@ def first_month_rows(stream: DataFrame, videos: DataFrame, cohort_months: int =
     joined = parsed.join(flagged, parsed["external_video_id"] == flagged["_video"], "inner")
     aged = joined.withColumn("days_published", days_between("date", "_publish"))
     return aged.where(F.col("days_published").between(0, FIRST_MONTH_DAYS)).select(
-        "external_video_id",
-        "in_cohort",
+        F.col("external_video_id").alias("video"),
         F.col("days_published").cast("int").alias("days_published"),
-        F.unix_micros("extracted_at").alias("extracted_us"),
-        *ORDER_COLUMNS[1:],
+        "extracted_at",
+        "export_id",
+        "views",
+        "in_cohort",
     )
 
 
 def current_curves(spark: SparkSession, root: str) -> DataFrame:
     """The current curve row of every (video, age) written by the stream."""
-    return current_rows(spark, root.rstrip("/"), "curves", CURVE_KEY, CURVE_SCHEMA)
+    days = current_rows(spark, root.rstrip("/"), "days", DAY_KEY, DAY_SCHEMA)
+    so_far = Window.partitionBy("video").orderBy("days_published").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select("video", "days_published", "views", F.sum("views").over(so_far).alias("cum_views"), "in_cohort")
 
 
 def bands_from_curves(curves: DataFrame) -> DataFrame:
@@ -148,21 +71,21 @@ def start_first_month_stream(
     root: str,
     checkpoint_dir: str,
     cohort_months: int = 12,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start keeping every video's first-month curve, and the bands, current."""
     out = root.rstrip("/")
     rows = first_month_rows(read_landing(spark, landing_dir, "daily_performance", max_files_per_trigger), videos, cohort_months)
-    curves = rows.groupBy("external_video_id").applyInPandasWithState(
-        update_curve, CURVE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    # Structs compare field by field, with missing values lowest.
+    latest = rows.groupBy(*DAY_KEY).agg(F.max(F.struct("extracted_at", "export_id", "views", "in_cohort")).alias("row"))
+    days = latest.select(*DAY_KEY, "row.views", "row.in_cohort")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        current = advance_snapshot(spark, out, "curves", batch, batch_id, CURVE_KEY, CURVE_SCHEMA)
+        current = advance_snapshot(spark, out, "days", batch, batch_id, DAY_KEY, DAY_SCHEMA)
         bands_from_curves(current).write.mode("overwrite").parquet(f"{out}/bands")
 
-    writer = curves.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
+    writer = days.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -163,3 +163,13 @@ def test_files_that_wait_share_a_micro_batch(spark, scratch):
     start_daily_stream(spark, f"{scratch}/landing/*", f"{scratch}/store", f"{scratch}/ck").awaitTermination()
     assert [f.name for f in Path(f"{scratch}/ck/commits").iterdir() if f.name.isdigit()] == ["0"]
     assert sorted(DailyStore(spark, f"{scratch}/store").compact().collect()) == sorted(current_daily(raw).collect())
+
+
+def test_first_month_stream_prefers_more_views_within_a_file(spark, scratch):
+    # Made-up export that holds one day twice, under two titles.
+    videos = clean_videos(spark.createDataFrame(R.VIDEO_ROWS, R.VIDEO_COLUMNS))
+    raw = spark.createDataFrame([R.daily("2022-08-31", "v1", "Beta", 3), R.daily("2022-08-31", "v1", "Alpha", 8)], R.DAILY_COLUMNS)
+    _land([raw, raw], f"{scratch}/landing", 0)
+    start_first_month_stream(spark, f"{scratch}/landing/*", videos, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    assert [(r["days_published"], r["views"]) for r in current_curves(spark, f"{scratch}/out").collect()] == [(0, 8)]
+    assert [f.name for f in Path(f"{scratch}/ck/commits").iterdir() if f.name.isdigit()] == ["0"]
