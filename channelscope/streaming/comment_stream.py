@@ -3,9 +3,9 @@
 Comments are de-duplicated by id across the whole stream (the stream keeps
 every id it has seen in its state store), then counted per (video,
 commenter). Keying the state by the pair spreads a viral video over many
-tasks. Each micro-batch writes the updated pairs to its own partition of a
-log; the per-video statistics sum the current pairs, so distinct
-commenters are exact.
+tasks. Each micro-batch writes the updated pairs, and nothing else, to its own
+partition of a log; the per-video statistics sum the latest row of each pair, so
+distinct commenters are exact.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from channelscope.streaming.common import advance_snapshot, current_rows, read_landing
+from channelscope.streaming.common import latest_by_batch, read_landing, write_batch
 
 PAIR_SCHEMA = "vid_id string, user_id string, comments bigint, total_likes bigint, last_comment_at timestamp"
 
@@ -24,7 +24,7 @@ def start_comment_stream(
     landing_dir: str,
     root: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start counting comments of the files in ``landing_dir``."""
@@ -42,7 +42,7 @@ def start_comment_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        advance_snapshot(spark, out, "pairs", batch, batch_id, ["vid_id", "user_id"], PAIR_SCHEMA)
+        write_batch(batch, f"{out}/pairs", batch_id)
 
     writer = pairs.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -51,7 +51,7 @@ def start_comment_stream(
 
 def comment_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per video id: comments, distinct commenters, likes and latest comment time."""
-    pairs = current_rows(spark, root.rstrip("/"), "pairs", ["vid_id", "user_id"], PAIR_SCHEMA)
+    pairs = latest_by_batch(spark, f"{root.rstrip('/')}/pairs", ["vid_id", "user_id"], PAIR_SCHEMA)
     return pairs.groupBy("vid_id").agg(
         F.sum("comments").alias("comments"),
         F.count("user_id").alias("commenters"),
