@@ -26,7 +26,10 @@ CRITICISM_ANYWHERE = ("つまらない", "별로", "无聊", "👎", "😡", "
 
 def _marks(text: Column, words: tuple[str, ...], anywhere: tuple[str, ...]) -> Column:
     letter = r"[\p{L}\p{M}\p{Nd}]"
-    return F.regexp_count(text, F.lit(f"(?<!{letter})(?:{'|'.join(words)})(?!{letter})|{'|'.join(anywhere)}"))
+    # A look at the next character spares most places of a text the comparison with every mark.
+    first, lowest = "".join(sorted({w[0] for w in words})), min(w[0] for w in anywhere)
+    whole = f"(?=[{first}])(?<!{letter})(?:{'|'.join(words)})(?!{letter})"
+    return F.regexp_count(text, F.lit(f"{whole}|(?=[{lowest}-\\x{{10FFFF}}])(?:{'|'.join(anywhere)})"))
 
 
 def comment_sentiment(comments: DataFrame, least_comments: int = 20, certainty: float = 4.0, least_odds: float = 2.0) -> DataFrame:
