@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -61,41 +63,40 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
 
 
-def advance_snapshot(spark: SparkSession, root: str, name: str, batch: DataFrame, batch_id: int, key: list[str], schema: str) -> DataFrame:
+def advance_snapshot(
+    spark: SparkSession, root: str, name: str, batch: DataFrame, batch_id: int, latest: Callable[[DataFrame], DataFrame], schema: str
+) -> DataFrame:
     """Log one micro-batch and write the current rows as of it; return those rows.
 
-    The log ``<root>/<name>`` is the source of truth. The snapshot
-    ``<root>/<name>_current/batch=<id>`` is the previous batch's snapshot
-    without the keys this batch updates, plus this batch's rows, so a batch
-    reads the current rows rather than the whole log. Without a finished
-    previous snapshot it is rebuilt from the log.
+    ``latest`` picks the current row of every key. The log ``<root>/<name>`` is the source of truth. The snapshot
+    ``<root>/<name>_current/batch=<id>`` is picked from the previous batch's snapshot
+    and this batch's rows, so a batch reads the current rows rather than the
+    whole log. Without a finished previous snapshot it is rebuilt from the log.
     """
     log = f"{root}/{name}"
     write_batch(batch, log, batch_id)
     prev_path = f"{root}/{name}_current/batch={int(batch_id) - 1}"
-    # Read the batch back from its log partition rather than evaluating the
-    # micro-batch (and its stateful step) a second time.
+    # Read back, the rows belong to the caller's session, where adaptive execution
+    # merges small shuffle partitions; it is off in the session of a micro-batch.
     logged = spark.read.schema(f"{schema}, batch bigint").parquet(log)
-    rows = logged.where(F.col("batch") == int(batch_id)).drop("batch")
     if int(batch_id) > 0 and _committed(spark, prev_path):
-        prev = spark.read.parquet(prev_path)
-        current = prev.join(rows.select(*key), key, "left_anti").unionByName(rows)
+        rows = logged.where(F.col("batch") == int(batch_id)).drop("batch").unionByName(spark.read.schema(schema).parquet(prev_path))
     else:
-        current = latest_by_batch(spark, log, key, schema)
+        rows = logged.where(F.col("batch") <= int(batch_id)).drop("batch")
     path = f"{root}/{name}_current/batch={int(batch_id)}"
-    current.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    latest(rows).write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
-def current_rows(spark: SparkSession, root: str, name: str, key: list[str], schema: str) -> DataFrame:
-    """The current row of every key: the latest finished snapshot, else the log."""
-    log = f"{root}/{name}"
+def current_rows(spark: SparkSession, root: str, name: str, latest: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+    """The current row of every key: the latest finished snapshot, else picked from the log."""
+    logged = spark.read.schema(f"{schema}, batch bigint")
     try:
-        latest = spark.read.parquet(log).agg(F.max("batch")).first()[0]
+        log = logged.parquet(f"{root}/{name}")
     except AnalysisException:
-        latest = None
-    if latest is not None:
-        path = f"{root}/{name}_current/batch={int(latest)}"
-        if _committed(spark, path):
-            return spark.read.parquet(path)
-    return latest_by_batch(spark, log, key, schema)
+        return spark.createDataFrame([], schema)
+    batch = log.agg(F.max("batch")).first()[0]
+    path = f"{root}/{name}_current/batch={batch}"
+    if batch is not None and _committed(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return latest(log.drop("batch"))

@@ -1,15 +1,14 @@
 """Streaming first-month curves and channel bands.
 
 Daily files stream in; each row is parsed, paired with its video from a
-fixed table of cleaned videos, and kept when its age is 0 to 30 days. The
-stream keeps one row per video and age (latest extracted file, ties to the
-larger export id, then to more views), so a late or restated day replaces
-what was there, and a video never has more than 31 of them, however many
-files repeat its days. A micro-batch writes the days it changed to its own
-partition of a log. A snapshot of the current days is carried from batch to
-batch, so the channel's bands are rebuilt after each batch from the current
-days (at most 31 rows per video), not from the log; running sums are made
-when curves are read.
+fixed table of cleaned videos, and kept when its age is 0 to 30 days. A
+micro-batch writes these rows to its own partition of a log. A snapshot
+carried from batch to batch keeps one row per video and age (latest extracted
+file, ties to the larger export id, then to more views), so a late or restated
+day replaces what was there, and a video never has more than 31 of them, however
+many files repeat its days. The snapshot is all the stream remembers: there is no
+state store with files for every shuffle partition. The channel's bands are rebuilt
+from it after each batch; running sums are made when curves are read.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from channelscope.operators.windows import with_window_flags
 from channelscope.schema import bind_columns
 from channelscope.streaming.common import advance_snapshot, current_rows, read_landing
 
-DAY_SCHEMA = "video string, days_published int, views bigint, in_cohort boolean"
+DAY_SCHEMA = "video string, days_published int, extracted_at timestamp, export_id bigint, views bigint, in_cohort boolean"
 DAY_KEY = ["video", "days_published"]
 
 
@@ -49,9 +48,16 @@ def first_month_rows(stream: DataFrame, videos: DataFrame, cohort_months: int =
     )
 
 
+def latest_days(rows: DataFrame) -> DataFrame:
+    """The current row of every video and age."""
+    # Structs compare field by field, with missing values lowest.
+    latest = rows.groupBy(*DAY_KEY).agg(F.max(F.struct("extracted_at", "export_id", "views", "in_cohort")).alias("row"))
+    return latest.select(*DAY_KEY, "row.*")
+
+
 def current_curves(spark: SparkSession, root: str) -> DataFrame:
     """The current curve row of every (video, age) written by the stream."""
-    days = current_rows(spark, root.rstrip("/"), "days", DAY_KEY, DAY_SCHEMA)
+    days = current_rows(spark, root.rstrip("/"), "days", latest_days, DAY_SCHEMA)
     so_far = Window.partitionBy("video").orderBy("days_published").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return days.select("video", "days_published", "views", F.sum("views").over(so_far).alias("cum_views"), "in_cohort")
 
@@ -77,15 +83,12 @@ def start_first_month_stream(
     """Start keeping every video's first-month curve, and the bands, current."""
     out = root.rstrip("/")
     rows = first_month_rows(read_landing(spark, landing_dir, "daily_performance", max_files_per_trigger), videos, cohort_months)
-    # Structs compare field by field, with missing values lowest.
-    latest = rows.groupBy(*DAY_KEY).agg(F.max(F.struct("extracted_at", "export_id", "views", "in_cohort")).alias("row"))
-    days = latest.select(*DAY_KEY, "row.views", "row.in_cohort")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        current = advance_snapshot(spark, out, "days", batch, batch_id, DAY_KEY, DAY_SCHEMA)
+        current = advance_snapshot(spark, out, "days", batch, batch_id, latest_days, DAY_SCHEMA)
         bands_from_curves(current).write.mode("overwrite").parquet(f"{out}/bands")
 
-    writer = days.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
+    writer = rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -173,3 +173,14 @@ def test_first_month_stream_prefers_more_views_within_a_file(spark, scratch):
     start_first_month_stream(spark, f"{scratch}/landing/*", videos, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     assert [(r["days_published"], r["views"]) for r in current_curves(spark, f"{scratch}/out").collect()] == [(0, 8)]
     assert [f.name for f in Path(f"{scratch}/ck/commits").iterdir() if f.name.isdigit()] == ["0"]
+
+
+def test_first_month_stream_remembers_only_its_snapshot(spark, scratch):
+    videos = clean_videos(spark.createDataFrame(R.VIDEO_ROWS, R.VIDEO_COLUMNS))
+    # The file extracted last arrives first, so its day must outlive the older one.
+    for i, f in enumerate(reversed(_files(_many_exports(spark, 2)))):
+        _land([f], f"{scratch}/landing", i)
+        start_first_month_stream(spark, f"{scratch}/landing/*", videos, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    got = sorted((r["days_published"], r["views"]) for r in current_curves(spark, f"{scratch}/out").collect())
+    assert got == [(0, 102), (1, 1), (2, 2)]
+    assert not Path(f"{scratch}/ck/state").exists()
