@@ -113,6 +113,24 @@ def comment_script_mix(comments: DataFrame) -> DataFrame:
     return per_script.select("vid_id", "script", "comments", (F.col("comments") / total).alias("share"))
 
 
+# Comments of one video that a single task takes at most, about.
+VIDEO_COMMENTS = 1_000_000
+
+
+def comments_by_video(video_comments: DataFrame, limit: int = VIDEO_COMMENTS) -> DataFrame:
+    """``vid_id``, ``comment_id`` and text of comments that have both a video and a text, each comment once.
+
+    The comments of a video come to the same task, so words can be counted per video before they are shuffled. Videos
+    with more than ``limit`` comments are spread over several tasks; only the list of these videos is broadcast.
+    """
+    texts = video_comments.where(F.col("vid_id").isNotNull() & F.col("comments").isNotNull()).select("vid_id", "comment_id", "comments")
+    sizes = texts.groupBy("vid_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit)
+    spread = texts.join(F.broadcast(sizes), "vid_id", "left")
+    piece = F.pmod(F.xxhash64("comment_id"), F.ceil(F.col("n") / limit))
+    placed = spread.select(*texts.columns, F.coalesce(piece, F.lit(0)).alias("piece")).repartition("vid_id", "piece")
+    return placed.distinct().drop("piece")
+
+
 def comment_keywords(comments: DataFrame, k: int = 10) -> DataFrame:
     """Per video id, the k words that set its comments apart from those of other videos.
 
@@ -122,12 +140,14 @@ def comment_keywords(comments: DataFrame, k: int = 10) -> DataFrame:
     are shuffled again.
     """
     texts = comments.where(F.col("vid_id").isNotNull() & F.col("comments").isNotNull())
-    words = texts.select("vid_id", F.explode(distinct_words("comments")).alias("word"))
+    # The join below needs words that are not null. Asking for them here keeps all uses of the counts equal, so that Spark counts once.
+    words = texts.select("vid_id", F.explode(distinct_words("comments")).alias("word")).where(F.col("word").isNotNull())
     counted = words.groupBy("vid_id", "word").agg(F.count(F.lit(1)).alias("comments"))
     # Counting by a condition on ``comments`` keeps this input equal to the other one, so Spark counts the words once.
     spread = counted.groupBy("word").agg(F.count_if(F.col("comments") > 0).alias("videos"))
-    all_videos = counted.where("comments > 0").agg(F.countDistinct("vid_id")).scalar()
-    scored = counted.join(spread, "word").withColumn("_all", all_videos)
+    # One row, joined rather than a scalar subquery, which would count the words again.
+    all_videos = counted.where("comments > 0").agg(F.countDistinct("vid_id").alias("_all"))
+    scored = counted.join(spread, "word").crossJoin(F.broadcast(all_videos))
     scored = scored.withColumn("score", F.col("comments") * F.ln(F.col("_all") / F.col("videos"))).where("score > 0")
     best = Window.partitionBy("vid_id").orderBy(F.col("score").desc(), F.col("word"))
     ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -62,6 +62,18 @@ def test_keywords_set_videos_apart(spark):
     ]
 
 
+def test_comments_come_once_and_by_video(spark):
+    # Made-up comments, each exported twice; one video has far more than the others.
+    rows = [(f"c{i}", "hot" if i < 400 else f"v{i % 5}", f"text {i}") for i in range(500)] + [("n1", None, "lost"), ("n2", "v1", None)]
+    raw = spark.createDataFrame(rows * 2, "comment_id string, vid_id string, comments string")
+    placed = comments.comments_by_video(raw, limit=200).collect()
+    assert sorted((r["comment_id"], r["vid_id"], r["comments"]) for r in placed) == sorted(rows[:500])
+    report = comments.comment_keywords(comments.comments_by_video(raw, limit=200))
+    assert {r["comments"] for r in report.where("word != 'text'").collect()} == {1}
+    # The words are counted by one part of the plan, which has no subquery that counts them again.
+    assert "subquery" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_only_ten_keywords_and_a_hot_video(spark):
     texts = [("hot", f"same word{i % 40:02d}") for i in range(4000)] + [("other", "same")]
     report = comments.comment_keywords(comment_table(spark, texts))
