@@ -3,7 +3,8 @@
 A text is cut where no piece of the vocabulary can cross: before a word's
 leading space mark and around characters that only stand alone. Within a cut
 the encoder keeps an agenda of adjacent symbol pairs ordered by the score of
-the piece they form and joins the best pair until none is left. What each task
+the piece they form and joins the best pair until none is left. Short cuts of known
+characters, which most words are, take these steps side by side in arrays. What each task
 encodes for the first time is checked against the sentencepiece library, one
 call per Arrow batch.
 """
@@ -27,6 +28,10 @@ SPACE = "▁"
 # Cuts kept per Python worker, about 200 bytes each, and the longest that is kept.
 _REMEMBERED = 250_000
 _LONGEST_REMEMBERED = 64
+# Longest cut that is joined side by side with others, and how many at a time.
+_SHORT = 24
+_SIDE_BY_SIDE = 20_000
+_NEVER = np.iinfo(np.int32).max
 
 
 def _portions(texts: list[str]) -> Iterator[list[str]]:
@@ -87,9 +92,63 @@ class PieceModel:
         stop = f"[{re.escape(alone)}]" if alone else r"(?!)"
         self.cuts = re.compile(f"{stop}|{SPACE}*[^{SPACE}{re.escape(alone)}]+|{SPACE}+")
         self.known: dict[str, bytes] = {}
+        self._prepare_pairs()
         self._ready = True
         return self
 
+    def _prepare_pairs(self) -> None:
+        """List which two pieces form which other piece, and how early: a lower rank is a better score."""
+        ranks = {score: rank for rank, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
+        rows = [
+            (self.ids[piece[:i]] << 32 | self.ids[piece[i:]], ranks[score], self.ids[piece])
+            for piece, score in self.scores.items()
+            for i in range(1, len(piece))
+            if piece[:i] in self.ids and piece[i:] in self.ids
+        ]
+        table = np.array(sorted(rows) or [(-1, _NEVER, 0)], dtype=np.int64)
+        self.pair_keys, self.pair_ranks, self.pair_ids = table[:, 0].copy(), table[:, 1].astype(np.int32), table[:, 2].astype(np.int32)
+        single = {ord(p): i for p, i in self.ids.items() if len(p) == 1}
+        self.character_ids = np.full(0x110000, -1, dtype=np.int32)
+        self.character_ids[list(single)] = list(single.values())
+        # Characters that are only parts of pieces have no id to be joined by.
+        self.plain = re.compile(f"[{re.escape(''.join(map(chr, single)))}]{{1,{_SHORT}}}") if single else re.compile(r"(?!)")
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and id of the piece that each two pieces form; -1 stands for no piece."""
+        keys = left.astype(np.int64) << 32 | right
+        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        formed = (self.pair_keys[at] == keys) & (left >= 0) & (right >= 0)
+        return np.where(formed, self.pair_ranks[at], _NEVER), self.pair_ids[at]
+
+    def merge_short(self, texts: list[str]) -> list[bytes]:
+        """What ``merge`` gives for each text, as 32-bit numbers; the texts match ``plain``."""
+        lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+        # One row per text, with an empty place at either end.
+        width = int(lengths.max(initial=0)) + 2
+        inside = np.arange(width) - 1
+        inside = (inside >= 0) & (inside < lengths[:, None])
+        pieces = np.full(inside.shape, -1, dtype=np.int32)
+        pieces[inside] = self.character_ids[np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4")]
+        rank, joined = np.full(inside.shape, _NEVER, dtype=np.int32), np.zeros(inside.shape, dtype=np.int32)
+        rank[:, :-1], joined[:, :-1] = self._ranks(pieces[:, :-1], pieces[:, 1:])
+        after = np.tile(np.minimum(np.arange(width) + 1, width - 1), (len(texts), 1))
+        before = np.tile(np.maximum(np.arange(width) - 1, 0), (len(texts), 1))
+        row = np.arange(len(texts))
+        while len(row):
+            # The first of equal ranks is the leftmost pair.
+            i = rank[row].argmin(axis=1)
+            row, i = (x[rank[row, i] < _NEVER] for x in (row, i))
+            j, h = after[row, i], before[row, i]
+            k = after[row, j]
+            pieces[row, i], pieces[row, j] = joined[row, i], -1
+            after[row, i], before[row, k], rank[row, j] = k, i, _NEVER
+            rank[row, i], joined[row, i] = self._ranks(pieces[row, i], pieces[row, k])
+            rank[row, h], joined[row, h] = self._ranks(pieces[row, h], pieces[row, i])
+        left = pieces >= 0
+        ends = np.cumsum(left.sum(axis=1)) * 4
+        ids = pieces[left].astype("<u4").tobytes()
+        return [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist(), strict=False)]
+
     def merge(self, text: str) -> list[int]:
         """Ids of ``text``, in which spaces are space marks, by joining the best-scored pair first.
 
@@ -138,15 +197,20 @@ class PieceModel:
 
     def _learn(self, cuts: set[str]) -> dict[str, bytes]:
         """Encode ``cuts`` and compare every one with the library."""
-        new = list(cuts)
-        ours = [self.merge(c) for c in new]
+        plain = self.plain.fullmatch
+        short = [c for c in cuts if plain(c)]
+        found: dict[str, bytes] = {}
+        for at in range(0, len(short), _SIDE_BY_SIDE):
+            some = short[at : at + _SIDE_BY_SIDE]
+            found.update(zip(some, self.merge_short(some), strict=True))
+        found.update((c, array("I", self.merge(c)).tobytes()) for c in cuts if c not in found)
         # A newline in front keeps the library's own leading space apart from the cut.
-        theirs = self.library.encode(["\n" + c.replace(SPACE, " ") for c in new], num_threads=1)
+        theirs = self.library.encode(["\n" + c.replace(SPACE, " ") for c in found], num_threads=1)
         prefix = len(self.library.encode("\n"))
-        for cut, mine, reference in zip(new, ours, theirs, strict=True):
-            if mine != reference[prefix:]:
-                raise ValueError(f"encoding of {cut!r} differs from the library: {mine} and {reference[prefix:]}")
-        return {c: array("I", i).tobytes() for c, i in zip(new, ours, strict=True)}
+        for (cut, mine), reference in zip(found.items(), theirs, strict=True):
+            if mine != array("I", reference[prefix:]).tobytes():
+                raise ValueError(f"encoding of {cut!r} differs from the library: {list(array('I', mine))} and {reference[prefix:]}")
+        return found
 
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text with the begin and end ids around them."""

@@ -109,6 +109,16 @@ def test_pieces_equal_the_library():
     assert [model.decode(i) for i in ids] == model.library.decode(expected)
 
 
+def test_short_words_side_by_side_equal_one_by_one():
+    model = PieceModel.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).prepare()
+    pick = random.Random(7)
+    letters = [c for c in "aeiouthnsrdlmgzäéß▁.,1" if model.plain.fullmatch(c)]
+    words = ["▁the", "aaaaaaa", "a", *("".join(pick.choices(letters, k=pick.randint(1, 24))) for _ in range(2000))]
+    got = [np.frombuffer(b, dtype="<u4").tolist() for b in model.merge_short(words)]
+    assert got == [model.merge(w) for w in words]
+    assert model.merge_short([]) == []
+
+
 def test_disguised_insults_and_exceptions():
     model = ToxicityModel({"idiot": 3.0, "trash": 3.0})
     assert fold("1d1ÓT").strip() == fold("іdіоt").strip() == "idiot"
