@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
+import inspect
 import uuid
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +28,28 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the machine; a Python worker outlives its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library keeps freed memory until it is told to give it back.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def tidy(work: Callable) -> Callable:
+    """``work`` on a group of rows, after which the memory it needed is given back."""
+
+    @functools.wraps(work)
+    def run(*group: object) -> object:
+        result = work(*group)
+        release_memory()
+        return result
+
+    # Spark tells by the parameters whether a function takes the group's key.
+    run.__signature__ = inspect.signature(work)
+    return run
+
+
 def ranked(rows: DataFrame, order: list[str]) -> DataFrame:
     """Add ``at``, the place from 0 of each row in its group ``tree`` by ``order``, and ``width``, the group's number of rows.
 

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelscope.llm.common import stored
+from channelscope.llm.common import release_memory, stored, tidy
 from channelscope.llm.words import mixed
 
 LENGTH, PREFIX = 100, 32
@@ -179,6 +179,7 @@ class SuffixArrays:
 def _resolve(buckets: int, with_edges: bool) -> object:
     """Per part of the index: its repeated runs and, unless they are single windows, those to compare in detail."""
 
+    @tidy
     def resolve(rows: pd.DataFrame) -> pd.DataFrame:
         batches = _unpack(rows)
         family = SuffixArrays()
@@ -232,6 +233,8 @@ def _suffixes(documents: DataFrame, parts: int) -> DataFrame:
                     yield _flushed(entries, parts)
                     entries, size = [], 0
         yield _flushed(entries, parts)
+        del entries
+        release_memory()
 
     texts = documents.select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInPandas(sample, _PACKED)
@@ -255,6 +258,7 @@ def repeated_spans(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     placed = _with_bucket(documents, buckets, carry)
     runs = stored(_suffixes(documents, buckets).groupBy("part").applyInPandas(_resolve(buckets, True), _PACKED), "runs")
 
+    @tidy
     def edge_windows(key: tuple, docs: pd.DataFrame, hits: pd.DataFrame) -> pd.DataFrame:
         """Fingerprints of the windows in runs that share their suffix, but not all bytes, with others."""
         run = _together(_unpack(hits))
@@ -284,6 +288,7 @@ def repeated_spans(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
                 )
         return _flushed(entries, buckets)
 
+    @tidy
     def cut(key: tuple, docs: pd.DataFrame, hits: pd.DataFrame) -> pd.DataFrame:
         run = _together(_unpack(hits))
         run = {n: v[run["key"] == 1] for n, v in run.items()}

@@ -24,6 +24,8 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from channelscope.llm.common import release_memory
+
 SPACE = "▁"
 # Cuts kept per Python worker, about 200 bytes each, and the longest that is kept.
 _REMEMBERED = 250_000
@@ -228,6 +230,8 @@ class PieceModel:
             for c in needed:
                 if len(c) > _LONGEST_REMEMBERED:
                     del known[c]
+            del cuts, needed
+            release_memory()
         return found
 
     def decode(self, ids: np.ndarray) -> str:

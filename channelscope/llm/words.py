@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from channelscope.llm.common import release_memory
+
 _REMEMBERED = 500_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -23,6 +25,7 @@ _HASHES = _Hashes()
 def forget_words() -> None:
     """Free the remembered words; a Python worker outlives its task and would keep them."""
     _HASHES.clear()
+    release_memory()
 
 
 def word_hashes(text: str) -> np.ndarray:

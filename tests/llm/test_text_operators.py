@@ -10,6 +10,7 @@ import time
 import numpy as np
 import pytest
 
+from channelscope.llm.common import tidy
 from channelscope.llm.elias_fano import EliasFano, packed, unpacked
 from channelscope.llm.html_text import extract_text
 from channelscope.llm.ngram_model import _restored, build_trie, look_up
@@ -17,6 +18,7 @@ from channelscope.llm.quality import fit_linear_svm, indicators, word_shape
 from channelscope.llm.sentencepiece_bpe import PieceModel
 from channelscope.llm.toxicity import ToxicityModel, fold
 from channelscope.llm.warc import WarcError, build_record, page_of_record, read_archive, write_archive
+from channelscope.llm.words import forget_words
 
 
 def test_article_without_its_surroundings():
@@ -163,3 +165,21 @@ def test_elias_fano_finds_what_is_there(top):
     assert (sequence[np.arange(len(values))] == values).all()
     wanted = np.concatenate([values, rng.integers(0, top, 500, dtype=np.uint64)])
     assert ((sequence.find(wanted) >= 0) == np.isin(wanted, values)).all()
+
+
+def test_freed_memory_is_given_back():
+    def held() -> int:
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    def freed_blocks() -> bytes:
+        """Frees 200 MB below a block that stays, so that the process keeps them."""
+        blocks = [b"x" * 100_000 for _ in range(2000)]
+        return blocks.pop()
+
+    model = PieceModel.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).prepare()
+    for work in (lambda: model.encode_batch(["one two"]), forget_words, tidy(lambda: None)):
+        last = freed_blocks()
+        before = held()
+        work()
+        assert before - held() > 150 and last
