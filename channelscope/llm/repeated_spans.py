@@ -330,6 +330,8 @@ def whole_characters(kept: Column) -> Column:
 
     @F.pandas_udf("string")
     def read(parts: pd.Series) -> pd.Series:
-        return pd.Series([None if p is None else bytes(p).decode("utf-8", "ignore") for p in parts], dtype=object)
+        texts = pd.Series([None if p is None else bytes(p).decode("utf-8", "ignore") for p in parts], dtype=object)
+        release_memory()
+        return texts
 
     return read(kept)

@@ -98,6 +98,11 @@ class PieceModel:
         self._ready = True
         return self
 
+    def forget(self) -> None:
+        """Free all that was prepared and remembered; a Python worker outlives its task and would keep it."""
+        self.__dict__ = self.__getstate__()
+        release_memory()
+
     def _prepare_pairs(self) -> None:
         """List which two pieces form which other piece, and how early: a lower rank is a better score."""
         ranks = {score: rank for rank, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
@@ -271,6 +276,9 @@ def tokenised(model: PieceModel, text: Column) -> Column:
             for texts in _portions(batch.fillna("").tolist()):
                 ids = model.encode_batch(texts)
                 yield pd.DataFrame({"ids": [i.astype(np.int32) for i in ids], "text": [model.decode(i) for i in ids]})
+            del batch
+        texts = ids = None
+        model.forget()
 
     return both(text)
 

@@ -183,3 +183,5 @@ def test_freed_memory_is_given_back():
         before = held()
         work()
         assert before - held() > 150 and last
+    model.forget()
+    assert not hasattr(model, "known") and model.decode(model.encode_batch(["one two"])[0]) == "one two"
