@@ -28,6 +28,25 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, column: str, purpose: str) -> str:
+    """Write ``df`` to a new shared folder, with a folder in it for each value of ``column``.
+
+    The shuffle files that this takes are removed at its end, not when the session happens to forget them.
+    """
+    conf, path = df.sparkSession.conf, new_folder(df.sparkSession, purpose)
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting, None)
+    conf.set(setting, "true")
+    try:
+        df.write.partitionBy(column).option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            conf.unset(setting)
+        else:
+            conf.set(setting, before)
+    return path
+
+
 def release_memory() -> None:
     """Give freed memory back to the machine; a Python worker outlives its task and would keep it."""
     pa.default_memory_pool().release_unused()

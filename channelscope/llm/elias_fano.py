@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_BLOCK = 1 << 15
 # _NTH[b, k]: place of the k-th set bit of byte b.
 _NTH = np.zeros((256, 8), dtype=np.int64)
 for _b in range(256):
@@ -90,19 +91,28 @@ class EliasFano:
 
     def find(self, values: np.ndarray, first: np.ndarray | int = 0, end: np.ndarray | None = None) -> np.ndarray:
         """Place of each value, looked for from place ``first`` up to ``end``; -1 where it is absent."""
-        values = values.astype(np.uint64)
         if not self.size or not len(values):
             return np.full(len(values), -1, dtype=np.int64)
+        if len(values) > _BLOCK:
+            # Smaller blocks need less memory at a time, and stay in the processor's cache.
+            first, end = (np.broadcast_to(x, len(values)) for x in (first, self.size if end is None else end))
+            blocks = [slice(i, i + _BLOCK) for i in range(0, len(values), _BLOCK)]
+            return np.concatenate([self.find(values[b], first[b], end[b]) for b in blocks])
+        values = values.astype(np.uint64)
         high = values >> np.uint64(self.low_bits)
         possible = high <= np.uint64(self._top_high())
         high = np.where(possible, high, 0).astype(np.int64)
         a = np.maximum(self._before(high), first)
         b = np.minimum(self._before(high + 1), self.size if end is None else end)
         stop, wanted = b, values & np.uint64((1 << self.low_bits) - 1)
-        while (open_ := a < b).any():
-            middle = np.where(open_, (a + b) // 2, 0)
-            less = self._lows(middle) < wanted
-            a, b = np.where(open_ & less, middle + 1, a), np.where(open_ & ~less, middle, b)
+        b = b.copy()
+        left = np.flatnonzero(a < b)
+        while len(left):
+            from_, to = a[left], b[left]
+            middle = (from_ + to) // 2
+            less = self._lows(middle) < wanted[left]
+            a[left], b[left] = np.where(less, middle + 1, from_), np.where(less, to, middle)
+            left = left[a[left] < b[left]]
         at = np.minimum(a, self.size - 1)
         return np.where(possible & (a < stop) & (self._lows(at) == wanted), a, -1)
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import pyarrow as pa
 import pyarrow.fs
+import pyarrow.parquet
 
 
 def filesystem_of(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -27,3 +32,23 @@ def mapped_file(uri: str) -> pa.Buffer:
         return pa.memory_map(path).read_buffer()
     with filesystem.open_input_file(path) as f:
         return f.read_buffer()
+
+
+@contextmanager
+def mapped_for_now(folder: str, data: bytes) -> Iterator[pa.Buffer]:
+    """``data``, mapped into memory from a new file in ``folder``, which is removed afterwards."""
+    file = f"{folder}/{uuid.uuid4().hex}"
+    write_file(file, data)
+    try:
+        yield mapped_file(file)
+    finally:
+        filesystem, path = filesystem_of(file)
+        filesystem.delete_file(path)
+
+
+def read_rows(uri: str) -> list[dict]:
+    """Rows of the Parquet files in a folder; none if there is no such folder."""
+    filesystem, path = filesystem_of(uri)
+    if filesystem.get_file_info(path).type == pyarrow.fs.FileType.NotFound:
+        return []
+    return pyarrow.parquet.read_table(path, filesystem=filesystem, partitioning=None).to_pylist()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import random
 from collections import Counter
 
@@ -9,12 +11,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from channelscope.llm import ngram_model
 from channelscope.llm.decontamination import benchmark_overlap, build_index, passages, proximity_matches
 from channelscope.llm.near_duplicates import near_duplicates
 from channelscope.llm.neighbours import nearest_neighbours
 from channelscope.llm.ngram_model import score_documents
 from channelscope.llm.repeated_spans import repeated_spans
 from channelscope.llm.warc import read_pages, write_pages
+from channelscope.session import shared_root
 
 SCHEMA = "doc_id long, text string, score double, part long"
 
@@ -134,6 +138,21 @@ def test_probabilities_of_texts(documents, empty):
     assert score_documents(empty, F.lit(True)).count() == 0
 
 
+def test_probabilities_over_many_buckets(spark, documents, monkeypatch):
+    def files(purpose):
+        folders = glob.glob(f"{shared_root(spark).removeprefix('file:')}/corpus/{purpose}-*")
+        return {f for folder in folders for f in glob.glob(f"{folder}/**", recursive=True) if os.path.isfile(f)}
+
+    in_training, before = F.col("doc_id") % 4 != 1, files("tries")
+    whole = sorted(score_documents(documents, in_training).collect())
+    monkeypatch.setattr(ngram_model, "BUCKET_BYTES", 2000)
+    parted = sorted(score_documents(documents, in_training).collect())
+    assert [r[:4] for r in parted] == [r[:4] for r in whole]
+    assert np.array([r[4:] for r in parted]) == pytest.approx(np.array([r[4:] for r in whole]), rel=1e-9)
+    # A trie takes disk only while it is in use.
+    assert files("tries") == before
+
+
 def test_nearest_neighbours(spark):
     x = np.random.default_rng(2).standard_normal((300, 8))
     x[7] = x[3]

@@ -16,6 +16,7 @@ from channelscope.llm.html_text import extract_text
 from channelscope.llm.ngram_model import _restored, build_trie, look_up
 from channelscope.llm.quality import fit_linear_svm, indicators, word_shape
 from channelscope.llm.sentencepiece_bpe import PieceModel
+from channelscope.llm.small_numbers import restored, shrunk
 from channelscope.llm.toxicity import ToxicityModel, fold
 from channelscope.llm.warc import WarcError, build_record, page_of_record, read_archive, write_archive
 from channelscope.llm.words import forget_words
@@ -157,6 +158,12 @@ def test_archive_round_trip_and_damage():
         list(read_archive(io.BytesIO(out.getvalue()[:-5])))
 
 
+@pytest.mark.parametrize("numbers", [[], [0, 0], [7], [255, 256, 0], [2**64 - 1, 1], range(70_000)])
+def test_numbers_in_few_bytes(numbers):
+    numbers = np.array(numbers, dtype=np.uint64)
+    assert restored(shrunk(numbers)).tolist() == numbers.tolist()
+
+
 @pytest.mark.parametrize("top", [1, 300, 2**40, 2**64 - 1])
 def test_elias_fano_finds_what_is_there(top):
     rng = np.random.default_rng(3)
